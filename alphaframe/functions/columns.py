@@ -47,7 +47,9 @@ def guarded_corr(x: Column | str, y: Column | str) -> Column:
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    xs = F.when(y.isNotNull(), x)
+    ys = F.when(x.isNotNull(), y)
+    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
 
 
 def normalized_ticker(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from alphaframe.plans.features import labelled_table
 from alphaframe.plans.sizing import broadcast_if_small, has_at_most
+from alphaframe.session import shared_dir
 from alphaframe.sources.bars import daily_bars, merged_bars
 from alphaframe.sources.rates import read_rate_quotes, risk_free_rates
 
@@ -57,9 +58,22 @@ def sample_column(split_date: str = DEFAULT_SPLIT_DATE) -> F.Column:
     return F.when(F.col("date") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Cuts the lineage of an expensive intermediate that several steps reuse, so
+    a lost executor costs a re-read rather than a recomputation of the windows
+    and the grouped pandas pass.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def labelled_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table (features + forward return) of a data folder."""
-    return labelled_table(daily_bars(merged_bars(spark, data_dir)))
+    """The labelled table (features + forward return) of a data folder,
+    materialised once because the panel reads it several times (its date
+    bounds, the rate join)."""
+    return materialize(labelled_table(daily_bars(merged_bars(spark, data_dir))))
 
 
 def rates_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
