@@ -25,6 +25,7 @@ from alphaframe.operators.universe import (
     universe_members,
 )
 from alphaframe.plans import panel as pn
+from alphaframe.plans import training
 from alphaframe.plans.features import feature_table, labelled_table
 from alphaframe.plans.sizing import has_at_most
 from alphaframe.schema import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, MERGED_BAR_COLUMNS
@@ -333,3 +334,52 @@ def universe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe_hits_of(read_universes(spark, data_dir), _returns_with_rate(spark, data_dir))
+
+
+# --- boosted-tree models ------------------------------------------------------------
+
+
+def _model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pn.materialize(pn.panel_from_dir(spark, data_dir))
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed setting (100 trees, depth 3, rate 0.1) on the selected features; hold-out scores."""
+    return training.fit_default(_model_panel(spark, data_dir))
+
+
+def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingResult:
+    return training.run_training(spark, _model_panel(spark, data_dir), data_dir)
+
+
+def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search over the grid, scored by mean accuracy on five expanding folds."""
+    inputs = training.prepare(_model_panel(spark, data_dir))
+    return training.tuned_search(spark, inputs, data_dir).summary.select(
+        "candidate", "n_estimators", "max_depth", "learning_rate", "subsample",
+        "colsample_bytree", "mean_accuracy", "best")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each selected feature in the tuned model."""
+    return _training_run(spark, data_dir).importance
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most important selected features of the tuned model."""
+    return _training_run(spark, data_dir).top
+
+
+def predict_outperformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of the tuned setting refit on the top features."""
+    return _training_run(spark, data_dir).predictions
+
+
+def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: selection, tuned search, top-feature refit, hold-out predictions."""
+    return _training_run(spark, data_dir).predictions.select("ticker", "date", "target_class", "prediction")
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year: retrain on all earlier years, accuracy on the year."""
+    return training.walk_forward(_model_panel(spark, data_dir))

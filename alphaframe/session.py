@@ -35,21 +35,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and written tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only a local-mode session without one gets a fresh temporary
-    folder; a cluster session without one is a configuration error.
+    Read from the session's ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder). Only a local-mode session without one gets a fresh
+    temporary folder; a cluster session without one is a configuration error.
+    The context's checkpoint folder is set from it when missing, so
+    ``DataFrame.checkpoint()`` writes there too.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="alphaframe-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
