@@ -380,6 +380,14 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training_run(spark, data_dir).predictions.select("ticker", "date", "target_class", "prediction")
 
 
+def universe_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study universe: selection, tuned search and hold-out evaluation on
+    its own tickers, window and split date; one report row per study."""
+    return training.universe_training(spark, pn.labelled_from_dir(spark, data_dir),
+                                      pn.rates_from_dir(spark, data_dir),
+                                      read_universes(spark, data_dir), data_dir)
+
+
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar year: retrain on all earlier years, accuracy on the year."""
     return training.walk_forward(_model_panel(spark, data_dir))

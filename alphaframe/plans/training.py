@@ -143,7 +143,7 @@ _SCORE_SCHEMA = ("candidate int, fold int, n_estimators int, max_depth int, lear
 
 def _read_scores(spark: SparkSession, store: str) -> list[dict]:
     try:
-        rows = spark.read.schema(_SCORE_SCHEMA).parquet(store).collect()
+        rows = spark.read.schema(_SCORE_SCHEMA).parquet(f"{store}/*").collect()
     except Exception:
         return []
     seen = {}
@@ -153,7 +153,10 @@ def _read_scores(spark: SparkSession, store: str) -> list[dict]:
 
 
 def _append_score(spark: SparkSession, store: str, rec: dict) -> None:
-    spark.createDataFrame([rec], _SCORE_SCHEMA).coalesce(1).write.mode("append").parquet(store)
+    # One folder per (candidate, fold): fits finish concurrently, and separate
+    # folders keep their commits from sharing one temporary directory.
+    path = f"{store}/candidate-{rec['candidate']}-fold-{rec['fold']}"
+    spark.createDataFrame([rec], _SCORE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def refit_and_score(inputs: ModelInputs, setting: mdl.TreeSetting, features: Sequence[str],
@@ -202,7 +205,8 @@ def run_training(spark: SparkSession, panel: DataFrame, data_dir: str,
     return TrainingResult(
         selected=inputs.selected, search=search, importance=importance.select("feature", "importance"),
         top=top, predictions=scored, confusion=confusion_matrix(scored),
-        report=classification_report(scored), accuracy=accuracy(scored))
+        report=classification_report(scored), accuracy=accuracy(scored),
+        extras={"n_train": inputs.n_train})
 
 
 def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING,
@@ -238,3 +242,69 @@ def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTIN
         results = list(pool.map(run, eligible))
     return spark.createDataFrame(results, "year int, rows bigint, positives bigint, correct bigint, "
                                           "accuracy double")
+
+
+# Share of a study's window that trains when the study sets no split date.
+DEFAULT_TRAIN_SHARE = 0.8
+
+_UNIVERSE_REPORT_SCHEMA = (
+    "universe_id bigint, name string, start_date date, end_date date, split_date date, "
+    "status string, train_rows bigint, test_rows bigint, selected_features array<string>, "
+    "top_features array<string>, n_estimators int, max_depth int, learning_rate double, "
+    "subsample double, colsample_bytree double, cv_accuracy double, holdout_accuracy double")
+
+
+def study_split_date(start, end, split):
+    """The study's own split date; without one, the date ``DEFAULT_TRAIN_SHARE``
+    of the way through its calendar window."""
+    if split is not None:
+        return split
+    return start + (end - start) * DEFAULT_TRAIN_SHARE
+
+
+def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame,
+                      universes: DataFrame, data_dir: str, n_iter: int = mdl.SEARCH_DRAWS,
+                      n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
+                      parallelism: int = 4) -> DataFrame:
+    """The full training run once per study universe, on its tickers inside its
+    window and with its own split date; one report row per study.
+
+    The universe rows of every study are cut from the labelled table in one
+    join and written once, so each study's run reads only its own slice. A
+    study whose rows cannot be trained (no feature passes the screen, a class
+    missing from its training rows, too few rows for the folds) gets a report
+    row whose status says why, and the other studies go on.
+    """
+    from alphaframe.operators.universe import rows_in_universes, universe_members
+
+    members = universe_members(universes)
+    tagged = pn.materialize(rows_in_universes(labelled, members))
+    studies = universes.select("universe_id", "name", "start_date", "end_date", "split_date") \
+        .orderBy("universe_id").collect()
+
+    def run(study):
+        split = study_split_date(study["start_date"], study["end_date"], study["split_date"])
+        base = {"universe_id": study["universe_id"], "name": study["name"],
+                "start_date": study["start_date"], "end_date": study["end_date"], "split_date": split}
+        own = tagged.where(F.col("universe_id") == study["universe_id"]).drop("universe_id")
+        try:
+            panel = pn.modelling_panel(own, rates)
+            result = run_training(spark, panel, f"{data_dir}#universe={study['universe_id']}",
+                                  split.isoformat(), n_iter, n_splits, top_k, seed, parallelism=1)
+        except Exception as err:  # reported per study; see docstring
+            return {**base, "status": f"failed: {str(err).splitlines()[0][:300]}"}
+        best = result.search.summary.where("best").first()
+        acc = result.accuracy.first()
+        return {**base, "status": "ok",
+                "train_rows": result.extras.get("n_train"),
+                "test_rows": int(acc["rows"]),
+                "selected_features": [r["feature"] for r in result.selected.orderBy("rank").collect()],
+                "top_features": [r["feature"] for r in result.top.orderBy("rank").collect()],
+                "n_estimators": best["n_estimators"], "max_depth": best["max_depth"],
+                "learning_rate": best["learning_rate"], "subsample": best["subsample"],
+                "colsample_bytree": best["colsample_bytree"],
+                "cv_accuracy": float(best["mean_accuracy"]), "holdout_accuracy": acc["accuracy"]}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        reports = list(pool.map(run, studies))
+    return spark.createDataFrame(reports, _UNIVERSE_REPORT_SCHEMA)
