@@ -40,13 +40,13 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def guarded_corr(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation over rows where both sides are non-null.
+    """Pearson correlation over rows where both sides hold a number.
 
-    NULL when either side has zero variance or fewer than two rows remain,
-    where Spark's ``corr`` would divide by zero.
+    NaN counts as missing, like NULL. NULL when either side has zero variance
+    or fewer than two rows remain, where Spark's ``corr`` would divide by zero.
     """
-    x = F.col(x) if isinstance(x, str) else x
-    y = F.col(y) if isinstance(y, str) else y
+    x = nan_to_null(x)
+    y = nan_to_null(y)
     xs = F.when(y.isNotNull(), x)
     ys = F.when(x.isNotNull(), y)
     return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))

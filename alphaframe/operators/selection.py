@@ -98,6 +98,23 @@ def prune_collinear(screen: DataFrame, matrix: DataFrame,
     return screen.join(dropped, "feature", "left_anti")
 
 
+def prune_report(screen: DataFrame, matrix: DataFrame,
+                 threshold: float = COLLINEAR_THRESHOLD) -> DataFrame:
+    """Every screened feature with the prune's verdict: ``kept``, and for a
+    dropped one the earliest screened feature above the threshold with it
+    (``dropped_by``) and that absolute correlation."""
+    over = matrix.where(F.col("abs_corr") > threshold)
+    order = screen.select(F.col("feature").alias("feature_a"), F.col("position").alias("position_a"))
+    first = (over.join(order, "feature_a")
+             .groupBy(F.col("feature_b").alias("feature"))
+             .agg(F.min_by(F.struct("feature_a", "abs_corr"), F.col("position_a")).alias("by")))
+    joined = screen.join(first, "feature", "left")
+    return joined.select("feature", "position", "corr",
+                         F.col("by").isNull().alias("kept"),
+                         F.col("by.feature_a").alias("dropped_by"),
+                         F.col("by.abs_corr").alias("abs_corr"))
+
+
 def select_features(screen: DataFrame, matrix: DataFrame,
                     excluded: Sequence[str] = EXCLUDED_FEATURES,
                     threshold: float = COLLINEAR_THRESHOLD) -> DataFrame:

@@ -195,6 +195,13 @@ def hit_rate_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("hit_rate", F.col("hits") / F.col("rows"))
 
 
+def modelling_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel: labelled rows joined to the day's 21-day risk-free
+    return (dates without a rate and the panel's last date dropped), with
+    ``target_class``."""
+    return pn.panel_from_dir(spark, data_dir)
+
+
 def outperformance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and date: forward return, rate and whether it beat the rate."""
     return pn.panel_from_dir(spark, data_dir).select(
@@ -258,6 +265,14 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.correlation_matrix(panel, selection.screened_names(screen))
 
 
+def collinearity_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each screened feature, whether the collinearity prune keeps it, and the
+    earlier feature that removes it."""
+    panel = pn.panel_from_dir(spark, data_dir).cache()
+    screen, matrix, _ = selection.selection_for_panel(panel)
+    return selection.prune_report(screen, matrix)
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = pn.panel_from_dir(spark, data_dir).cache()
     _, _, selected = selection.selection_for_panel(panel)

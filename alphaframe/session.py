@@ -10,15 +10,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "alphaframe") -> SparkSession:
+                  app_name: str = "alphaframe", driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions. Time zone is UTC so calendar days
-    of landing timestamps are UTC days.
+    of landing timestamps are UTC days. ``driver_memory`` only takes effect
+    when this call starts the JVM (local mode); on a cluster it is set at submit.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
