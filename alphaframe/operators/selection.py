@@ -1,7 +1,7 @@
 """Correlation-based feature selection.
 
-Correlations are single-pass aggregations (partial aggregation on every
-partition, one small merge), so the panel is never collected. Only the list of
+Correlations are aggregations (partial aggregation on every partition, one
+small merge), a few dozen per pass, so the panel is never collected. Only the list of
 candidate names (at most a few dozen) reaches the driver, to drive the
 projection of the selected columns.
 """
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alphaframe.functions.columns import guarded_corr, nan_to_null
+from alphaframe.functions.columns import guarded_corr
 from alphaframe.schema import CANDIDATE_COLUMNS, EXCLUDED_FEATURES
 
 SIGNAL_THRESHOLD = 0.05
@@ -24,12 +24,43 @@ def _as_double(c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def _long_form(values: dict[str, Column], positions: dict[str, int]) -> Column:
-    """An array of (feature, position, corr) structs, for ``inline``."""
-    return F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.lit(positions[name]).alias("position"),
-                 nan_to_null(v).alias("corr"))
-        for name, v in values.items()])
+# Correlations per aggregation pass. Each one keeps ten buffer fields (a
+# covariance and two deviations), so a pass stays inside the width Spark
+# compiles into one generated stage.
+CORRELATIONS_PER_PASS = 9
+
+
+def _chunks(items: Sequence, size: int = CORRELATIONS_PER_PASS) -> list[Sequence]:
+    return [items[i:i + size] for i in range(0, len(items), size)]
+
+
+def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str, tuple]], fields: Sequence[str],
+                       group: Column | None = None, group_name: str | None = None) -> DataFrame:
+    """Long form of the correlations of ``pairs`` (column a, column b, identity):
+    one row per pair (and group), the identity's values under ``fields``.
+
+    The pairs are split into passes of ``CORRELATIONS_PER_PASS``; each pass is
+    one partial-then-final aggregation, and the passes are stacked with a
+    union. The input should be materialised, as every pass scans it.
+    """
+    parts = []
+    for chunk in _chunks(list(pairs)):
+        aggs = [guarded_corr(_as_double(a), _as_double(b)).alias(f"p{i}")
+                for i, (a, b, _) in enumerate(chunk)]
+        keys = []
+        if group is not None:
+            keys = [group_name, "rows"]
+            wide = df.groupBy(group.alias(group_name)).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+        else:
+            wide = df.agg(*aggs)
+        cells = F.array(*[
+            F.struct(*[F.lit(v).alias(f) for f, v in zip(fields, ident)], F.col(f"p{i}").alias("corr"))
+            for i, (_, _, ident) in enumerate(chunk)])
+        parts.append(wide.select(*keys, F.inline(cells)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def target_correlation(panel: DataFrame, candidates: Sequence[str] = CANDIDATE_COLUMNS,
@@ -39,9 +70,8 @@ def target_correlation(panel: DataFrame, candidates: Sequence[str] = CANDIDATE_C
     One row per candidate: feature, position (1-based candidate order), corr
     (NULL when either side has zero variance).
     """
-    positions = {c: i + 1 for i, c in enumerate(candidates)}
-    wide = panel.agg(*[guarded_corr(_as_double(c), _as_double(target)).alias(c) for c in candidates])
-    return wide.select(F.inline(_long_form({c: F.col(c) for c in candidates}, positions)))
+    pairs = [(c, target, (c, i + 1)) for i, c in enumerate(candidates)]
+    return _pair_correlations(panel, pairs, ["feature", "position"])
 
 
 def grouped_target_correlation(panel: DataFrame, group: Column | str, group_name: str,
@@ -52,12 +82,9 @@ def grouped_target_correlation(panel: DataFrame, group: Column | str, group_name
     One row per (group, feature) with the group's row count; NULL corr when
     fewer than two rows or zero variance.
     """
-    positions = {c: i + 1 for i, c in enumerate(candidates)}
     g = F.col(group) if isinstance(group, str) else group
-    wide = panel.groupBy(g.alias(group_name)).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[guarded_corr(_as_double(c), _as_double(target)).alias(c) for c in candidates])
-    long = wide.select(group_name, "rows", F.inline(_long_form({c: F.col(c) for c in candidates}, positions)))
+    pairs = [(c, target, (c,)) for c in candidates]
+    long = _pair_correlations(panel, pairs, ["feature"], g, group_name)
     return long.select(group_name, "feature", "rows", "corr")
 
 
@@ -74,20 +101,15 @@ def screened_names(screen: DataFrame) -> list[str]:
 def correlation_matrix(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     """Absolute pairwise correlations, strict upper triangle in the given order.
 
-    One aggregation computes every pair; k features give k(k-1)/2 rows.
+    k features give k(k-1)/2 rows, computed in passes of
+    ``CORRELATIONS_PER_PASS`` pairs.
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
+    pairs = [(a, b, (a, b)) for i, a in enumerate(features) for b in features[i + 1:]]
     if not pairs:
         return panel.sparkSession.createDataFrame(
             [], "feature_a string, feature_b string, abs_corr double")
-    aggs = [F.abs(guarded_corr(_as_double(a), _as_double(b))).alias(f"p{i}")
-            for i, (a, b) in enumerate(pairs)]
-    wide = panel.agg(*aggs)
-    structs = F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 nan_to_null(F.col(f"p{i}")).alias("abs_corr"))
-        for i, (a, b) in enumerate(pairs)])
-    return wide.select(F.inline(structs))
+    long = _pair_correlations(panel, pairs, ["feature_a", "feature_b"])
+    return long.select("feature_a", "feature_b", F.abs("corr").alias("abs_corr"))
 
 
 def prune_collinear(screen: DataFrame, matrix: DataFrame,

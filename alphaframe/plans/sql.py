@@ -213,6 +213,26 @@ SELECT x.universe_id,
 FROM universes x
 """
 
+UNIVERSE_HIT_RATES_SQL = f"""
+WITH fwd AS ({FORWARD_RETURN_SQL}),
+rates AS ({RISK_FREE_RATES_SQL}),
+joined AS (SELECT ticker, date, forward_return, rfr_21d FROM fwd JOIN rates USING (date)),
+{_MEMBERS},
+counted AS (
+  SELECT u.universe_id, j.ticker, j.forward_return, j.rfr_21d
+  FROM joined j JOIN members u ON j.ticker = u.ticker
+  WHERE j.date >= u.start_date AND j.date < u.end_date
+),
+agg AS (
+  SELECT universe_id, count(DISTINCT ticker) AS tickers_found, count(*) AS rows,
+         count(*) FILTER (WHERE forward_return > rfr_21d) AS hits
+  FROM counted GROUP BY universe_id
+)
+SELECT x.universe_id, coalesce(a.tickers_found, 0) AS tickers_found, coalesce(a.rows, 0) AS rows,
+       coalesce(a.hits, 0) AS hits, a.hits / a.rows AS hit_rate
+FROM universes x LEFT JOIN agg a USING (universe_id)
+"""
+
 _RAW_LINES = r"""
 lines AS (
   SELECT file_name, line_no,
@@ -283,6 +303,7 @@ FROM files f LEFT JOIN verdict v USING (file_name) LEFT JOIN counts c USING (fil
 
 # Query name -> SQL stating its result.
 QUERY_SQL = {
+    "universe_hit_rates": UNIVERSE_HIT_RATES_SQL,
     "merge_bar_loads": MERGED_BARS_SQL,
     "bar_quality_report": BAR_QUALITY_REPORT_SQL,
     "restated_bars": RESTATED_BARS_SQL,
