@@ -32,6 +32,15 @@ from alphaframe.plans import panel as pn
 # Target rows per partition of the assembled training rows.
 ROWS_PER_PARTITION = 250_000
 
+# Fits submitted at once. A boosting iteration is a few short Spark jobs, so a
+# fit on a modest training set keeps about one core busy; several independent
+# fits (settings x folds) at once keep the executors full.
+FIT_PARALLELISM = 8
+
+# Studies trained at once by the per-study run; each runs its own search with
+# FIT_PARALLELISM // 2 concurrent fits.
+STUDY_PARALLELISM = 4
+
 
 @dataclass
 class ModelInputs:
@@ -102,7 +111,7 @@ _SEARCH_MEMO: dict[str, list[dict]] = {}
 
 def tuned_search(spark: SparkSession, inputs: ModelInputs, data_dir: str,
                  n_iter: int = mdl.SEARCH_DRAWS, n_splits: int = 5, seed: int = mdl.SEED,
-                 parallelism: int = 4) -> SearchResult:
+                 parallelism: int = FIT_PARALLELISM) -> SearchResult:
     """Seeded random search on expanding folds.
 
     Fold scores are kept in the shared folder under a fingerprint of the
@@ -192,7 +201,7 @@ def fit_default(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE,
 def run_training(spark: SparkSession, panel: DataFrame, data_dir: str,
                  split_date: str = pn.DEFAULT_SPLIT_DATE, n_iter: int = mdl.SEARCH_DRAWS,
                  n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
-                 parallelism: int = 4) -> TrainingResult:
+                 parallelism: int = FIT_PARALLELISM) -> TrainingResult:
     """Selection, search, importance, top-k refit, hold-out predictions and metrics."""
     inputs = prepare(panel, split_date, n_splits)
     search = tuned_search(spark, inputs, data_dir, n_iter, n_splits, seed, parallelism)
@@ -210,7 +219,7 @@ def run_training(spark: SparkSession, panel: DataFrame, data_dir: str,
 
 
 def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING,
-                 seed: int = mdl.SEED, parallelism: int = 4) -> DataFrame:
+                 seed: int = mdl.SEED, parallelism: int = FIT_PARALLELISM) -> DataFrame:
     """Yearly walk-forward check: for each year Y whose earlier rows hold both
     classes, train on rows before 1 January of Y and predict Y."""
     spark = panel.sparkSession
@@ -265,7 +274,7 @@ def study_split_date(start, end, split):
 def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame,
                       universes: DataFrame, data_dir: str, n_iter: int = mdl.SEARCH_DRAWS,
                       n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = STUDY_PARALLELISM) -> DataFrame:
     """The full training run once per study universe, on its tickers inside its
     window and with its own split date; one report row per study.
 
@@ -290,7 +299,8 @@ def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame
         try:
             panel = pn.modelling_panel(own, rates)
             result = run_training(spark, panel, f"{data_dir}#universe={study['universe_id']}",
-                                  split.isoformat(), n_iter, n_splits, top_k, seed, parallelism=1)
+                                  split.isoformat(), n_iter, n_splits, top_k, seed,
+                                  parallelism=max(1, FIT_PARALLELISM // 2))
         except Exception as err:  # reported per study; see docstring
             return {**base, "status": f"failed: {str(err).splitlines()[0][:300]}"}
         best = result.search.summary.where("best").first()
