@@ -363,8 +363,16 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit_default(_model_panel(spark, data_dir))
 
 
+_RUNS: dict[tuple[int, str], training.TrainingResult] = {}
+
+
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingResult:
-    return training.run_training(spark, _model_panel(spark, data_dir), data_dir)
+    # The importance, top-feature, prediction and end-to-end queries read one
+    # training run; within a session it is done once per data folder.
+    key = (id(spark), data_dir)
+    if key not in _RUNS:
+        _RUNS[key] = training.run_training(spark, _model_panel(spark, data_dir), data_dir)
+    return _RUNS[key]
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,7 +47,7 @@ def shared_dir(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` writes there too.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or _named_checkpoint_dir(sc.getCheckpointDir())
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -57,6 +58,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def _named_checkpoint_dir(context_dir: str | None) -> str | None:
+    """The folder given to ``setCheckpointDir``: Spark adds one random
+    subfolder per application, which would hide what other runs stored."""
+    if not context_dir:
+        return None
+    head, tail = os.path.split(context_dir.rstrip("/"))
+    return head if _UUID.fullmatch(tail) else context_dir
+
+
+_UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run's output."""
     base = shared_dir(spark)

@@ -45,7 +45,8 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     csv = lines.where(is_csv_name(F.col("file_name")))
     text = _clean_line(F.col("line"))
     fields = F.split(text, ",", -1)
-    f = [F.element_at(fields, i + 1) for i in range(len(FIELD_NAMES))]
+    # Short lines (a vendor error page, an empty last line) have fewer fields.
+    f = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(FIELD_NAMES))]
     date_text = F.substring(f[0], 1, 10)
 
     def num(c: Column, to: str) -> Column:
