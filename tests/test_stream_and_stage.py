@@ -139,3 +139,13 @@ def test_stack_reads_csv_by_header_name(spark):
     pd.DataFrame({"x": [1]}).to_json(os.path.join(folder, "notes.json"))
     stacked = stage.stack_labelled_csv(spark, folder)
     _same(stacked.select(*LABELLED_TABLE_COLUMNS), labelled.select(*LABELLED_TABLE_COLUMNS))
+
+
+def test_stack_tolerates_short_and_empty_lines(spark):
+    folder = tempfile.mkdtemp(prefix="stage-odd-")
+    with open(os.path.join(folder, "ABC_labelled.csv"), "w") as f:
+        f.write("date,close,volume\r\n2020-01-02,1.5,10\r\n2020-01-03\n\n")
+    rows = sorted(stage.stack_labelled_csv(spark, folder).select("ticker", "date", "close", "volume")
+                  .collect(), key=lambda r: r["date"])
+    assert [(r["ticker"], str(r["date"]), r["close"], r["volume"]) for r in rows] == \
+        [("ABC", "2020-01-02", 1.5, 10), ("ABC", "2020-01-03", None, None)]
