@@ -301,6 +301,92 @@ SELECT f.file_name, f.file_name LIKE '%.csv' AS is_csv,
 FROM files f LEFT JOIN verdict v USING (file_name) LEFT JOIN counts c USING (file_name)
 """
 
+
+def _ema_step(prev: str, x: str, alpha: float) -> tuple[str, str, str]:
+    """One step of the recursive average, state (y, w, n) from ``prev``.
+
+    Before the first value y, w stay NULL. A missing x keeps y and decays w by
+    (1 - a); a present x gives y = (w (1 - a) y + a x) / (w (1 - a) + a) and
+    resets w to 1; n counts present values.
+    """
+    keep = f"CAST({1.0 - alpha!r} AS DOUBLE)"
+    a = f"CAST({alpha!r} AS DOUBLE)"
+    y = (f"CASE WHEN {prev}_y IS NULL THEN {x} WHEN {x} IS NULL THEN {prev}_y "
+         f"ELSE ({prev}_w * {keep} * {prev}_y + {a} * {x}) / ({prev}_w * {keep} + {a}) END")
+    w = (f"CASE WHEN {prev}_y IS NULL THEN CASE WHEN {x} IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END "
+         f"WHEN {x} IS NULL THEN {prev}_w * {keep} ELSE CAST(1 AS DOUBLE) END")
+    n = f"{prev}_n + CASE WHEN {x} IS NULL THEN 0 ELSE 1 END"
+    return y, w, n
+
+
+def _ema_seed(x: str) -> tuple[str, str, str]:
+    return (x, f"CASE WHEN {x} IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END",
+            f"CASE WHEN {x} IS NULL THEN 0 ELSE 1 END")
+
+
+def _recursive_sql(averages: dict[str, tuple[str, float]], source: str) -> str:
+    """A recursive CTE ``rec`` stepping each ticker's rows in order (``rn``),
+    carrying one (y, w, n) state per named average of a source column."""
+    seed_cols, step_cols = [], []
+    for name, (col, alpha) in averages.items():
+        sy, sw, sn = _ema_seed(f"s.{col}")
+        seed_cols += [f"{sy} AS {name}_y", f"{sw} AS {name}_w", f"{sn} AS {name}_n"]
+        y, w, n = _ema_step(f"r.{name}", f"s.{col}", alpha)
+        step_cols += [f"{y} AS {name}_y", f"{w} AS {name}_w", f"{n} AS {name}_n"]
+    return f"""
+rec AS (
+  SELECT s.ticker, s.rn, {", ".join(seed_cols)} FROM {source} s WHERE s.rn = 1
+  UNION ALL
+  SELECT s.ticker, s.rn, {", ".join(step_cols)}
+  FROM rec r JOIN {source} s ON s.ticker = r.ticker AND s.rn = r.rn + 1
+)"""
+
+
+_NUMBERED = f"""
+{MERGED_BARS_CTE},
+s AS (SELECT ticker, date, close,
+             row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn FROM merged)
+"""
+
+EMA_SQL = f"""
+WITH RECURSIVE {_NUMBERED},
+{_recursive_sql({"e12": ("close", 2.0 / 13.0), "e26": ("close", 2.0 / 27.0)}, "s")}
+SELECT s.ticker, s.date,
+       CASE WHEN r.e12_n >= 12 THEN r.e12_y END AS ema_12,
+       CASE WHEN r.e26_n >= 26 THEN r.e26_y END AS ema_26
+FROM s JOIN rec r USING (ticker, rn)
+"""
+
+RSI_SQL = f"""
+WITH RECURSIVE {_NUMBERED},
+moves AS (
+  SELECT ticker, rn, date,
+         greatest(coalesce(close - lag(close) OVER (PARTITION BY ticker ORDER BY rn), 0), 0) AS gain,
+         greatest(coalesce(lag(close) OVER (PARTITION BY ticker ORDER BY rn) - close, 0), 0) AS loss
+  FROM s
+),
+{_recursive_sql({"g": ("gain", 1.0 / 14.0), "l": ("loss", 1.0 / 14.0)}, "moves")}
+SELECT m.ticker, m.date,
+       CASE WHEN r.g_n >= 14 THEN CASE WHEN r.l_y = 0 THEN 100.0
+            ELSE 100.0 - 100.0 / (1.0 + r.g_y / r.l_y) END END AS rsi_14
+FROM moves m JOIN rec r USING (ticker, rn)
+"""
+
+MACD_SQL = f"""
+WITH RECURSIVE {_NUMBERED},
+{_recursive_sql({"e12": ("close", 2.0 / 13.0), "e26": ("close", 2.0 / 27.0)}, "s")},
+line AS (
+  SELECT s.ticker, s.rn, s.date,
+         CASE WHEN r.e26_n >= 26 AND r.e12_n >= 12 THEN r.e12_y - r.e26_y END AS macd
+  FROM s JOIN rec r USING (ticker, rn)
+),
+{_recursive_sql({"sg": ("macd", 2.0 / 10.0)}, "line").replace("rec AS", "sig AS").replace("FROM rec r", "FROM sig r")}
+SELECT l.ticker, l.date, l.macd,
+       CASE WHEN g.sg_n >= 9 THEN g.sg_y END AS macd_signal,
+       l.macd - CASE WHEN g.sg_n >= 9 THEN g.sg_y END AS macd_diff
+FROM line l JOIN sig g USING (ticker, rn)
+"""
+
 # Query name -> SQL stating its result.
 QUERY_SQL = {
     "universe_hit_rates": UNIVERSE_HIT_RATES_SQL,
@@ -322,6 +408,9 @@ QUERY_SQL = {
     "price_to_52w_range": PRICE_TO_52W_RANGE_SQL,
     "bollinger_bands": BOLLINGER_BANDS_SQL,
     "forward_return": FORWARD_RETURN_SQL,
+    "ema": EMA_SQL,
+    "rsi": RSI_SQL,
+    "macd": MACD_SQL,
     "hit_rate_by_ticker": HIT_RATE_BY_TICKER_SQL,
     "scan_universe": SCAN_UNIVERSE_SQL,
     "universe_date_bounds": UNIVERSE_DATE_BOUNDS_SQL,
