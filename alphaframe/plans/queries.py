@@ -103,57 +103,69 @@ def risk_free_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- indicators -------------------------------------------------------------
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """close / close n rows earlier - 1 for n = 1, 5, 21 on each merged daily series."""
     df = ind.add_simple_returns(_bars(spark, data_dir), (1, 5, 21))
     return _keyed(df, "return_1d", "return_5d", "return_21d")
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ln(close / close n rows earlier) for n = 1, 5, 21."""
     df = ind.add_log_returns(_bars(spark, data_dir), (1, 5, 21))
     return _keyed(df, "log_return_1d", "log_return_5d", "log_return_21d")
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """close / close n rows earlier for n = 5, 21."""
     df = ind.add_momentum(_bars(spark, data_dir), (5, 21))
     return _keyed(df, "momentum_5d", "momentum_21d")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample deviation of the 1-row return over full 5- and 21-row windows."""
     df = ind.add_volatility(_bars(spark, data_dir), (5, 21))
     return _keyed(df, "vol_5d", "vol_21d")
 
 
 def rolling_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of the close among the last five closes, scaled to [0, 1]."""
     return _keyed(ind.add_rolling_rank(_bars(spark, data_dir), 5), "rank_5d")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing means of the close over full 10- and 21-row windows."""
     return _keyed(ind.add_moving_averages(_bars(spark, data_dir), (10, 21)), "ma_10", "ma_21")
 
 
 def price_over_ma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close over its trailing 10-row mean."""
     return _keyed(ind.add_price_over_ma(_bars(spark, data_dir), (10,)), "price_over_ma10")
 
 
 def price_to_52w_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close over the highest and the lowest close of the last 252 rows."""
     return _keyed(ind.add_price_to_range(_bars(spark, data_dir), 252), "price_52w_high", "price_52w_low")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row mean, mean +/- two population deviations, and the band width."""
     return _keyed(ind.add_bollinger(_bars(spark, data_dir), 20, 2.0),
                   "bb_bbm", "bb_bbh", "bb_bbl", "bb_width")
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive averages of the close with spans 12 and 26."""
     bars = _bars(spark, data_dir).select("ticker", "date", "close")
     return _keyed(add_recursive_indicators(bars, ema_spans=(12, 26)), "ema_12", "ema_26")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-row relative strength index of the close."""
     bars = _bars(spark, data_dir).select("ticker", "date", "close")
     return _keyed(add_recursive_indicators(bars, rsi_window=14), "rsi_14")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD line (EMA 12 - EMA 26), its span-9 signal line and their difference."""
     bars = _bars(spark, data_dir).select("ticker", "date", "close")
     return _keyed(add_recursive_indicators(bars, macd_spans=(12, 26, 9)), "macd", "macd_signal", "macd_diff")
 
@@ -209,14 +221,17 @@ def outperformance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last labelled date and the labelled row count."""
     return pn.panel_date_bounds(pn.labelled_from_dir(spark, data_dir))
 
 
 def panel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-free returns for first_date <= date < last_date of the labelled panel."""
     return pn.panel_rates(pn.labelled_from_dir(spark, data_dir), pn.rates_from_dir(spark, data_dir))
 
 
 def dates_without_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows the rate join drops, per date, with the reason."""
     return pn.dates_without_rate(pn.labelled_from_dir(spark, data_dir), pn.rates_from_dir(spark, data_dir))
 
 
@@ -227,24 +242,29 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel row tagged train (before the split date) or test."""
     return pn.panel_from_dir(spark, data_dir).select("ticker", "date", pn.sample_column().alias("sample"))
 
 
 def panel_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global 0-based position of every panel row in (date, ticker) order."""
     panel = pn.panel_from_dir(spark, data_dir).select("ticker", "date")
     return splits.chronological_positions(panel).select("ticker", "date", "position")
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with their position and expanding-window fold (0 = always trained on)."""
     train = _train(spark, data_dir).select("ticker", "date")
     return splits.time_series_folds(train).select("ticker", "date", "position", "fold")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per class and the positive-class weight negatives / positives."""
     return splits.class_balance(_train(spark, data_dir))
 
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per fold and class, zero counts included."""
     train = _train(spark, data_dir).select("ticker", "date", "target_class")
     return splits.fold_class_balance(splits.time_series_folds(train))
 
@@ -252,14 +272,17 @@ def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- correlations and selection ---------------------------------------------------
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each candidate column with the forward return."""
     return selection.target_correlation(pn.panel_from_dir(spark, data_dir))
 
 
 def signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates whose absolute correlation with the forward return exceeds 0.05."""
     return selection.signal_screen(selection.target_correlation(pn.panel_from_dir(spark, data_dir)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute pairwise correlations of the screened columns, strict upper triangle."""
     panel = pn.panel_from_dir(spark, data_dir).cache()
     screen = selection.signal_screen(selection.target_correlation(panel))
     return selection.correlation_matrix(panel, selection.screened_names(screen))
@@ -274,12 +297,14 @@ def collinearity_prune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screened features left after the collinearity prune and the exclusions, in order."""
     panel = pn.panel_from_dir(spark, data_dir).cache()
     _, _, selected = selection.selection_for_panel(panel)
     return selected
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input rows: the selected feature values as an ordered array, label and sample."""
     panel = pn.panel_from_dir(spark, data_dir).cache()
     _, _, selected = selection.selection_for_panel(panel)
     names = selection.selected_names(selected)
@@ -289,12 +314,14 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each candidate with the forward return within each calendar year."""
     panel = pn.panel_from_dir(spark, data_dir)
     out = selection.grouped_target_correlation(panel, F.year("date"), "year")
     return out.select(F.col("year").cast("int"), "feature", "rows", "corr")
 
 
 def ticker_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each candidate with the forward return within each ticker."""
     return selection.grouped_target_correlation(pn.panel_from_dir(spark, data_dir), "ticker", "ticker")
 
 
@@ -306,25 +333,30 @@ def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the rule-based stand-in prediction on hold-out rows."""
     return confusion_of(_rule_scored(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hold-out rows where the rule-based stand-in prediction is right."""
     return accuracy_of(_rule_scored(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the stand-in prediction, with averages."""
     return report_of(_rule_scored(spark, data_dir))
 
 
 # --- approximate summaries ---------------------------------------------------------
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1, 5, 50, 95 and 99 percent quantiles of the daily return per ticker."""
     returns = ind.add_simple_returns(_bars(spark, data_dir).select("ticker", "date", "close"), (1,))
     return approx.approx_quantiles(returns, "return_1d", "ticker")
 
 
 def approx_daily_ticker_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate count of distinct tickers with a close, per date."""
     closes = merged_bars(spark, data_dir).where(F.col("close").isNotNull())
     return approx.approx_distinct_per(closes, "ticker", "date", "tickers")
 
@@ -332,22 +364,26 @@ def approx_daily_ticker_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- study universes -----------------------------------------------------------------
 
 def scan_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged bars of each study's tickers inside its [start, end) window."""
     members = universe_members(read_universes(spark, data_dir))
     rows = rows_in_universes(_bars(spark, data_dir), members)
     return rows.select("universe_id", "ticker", "date", *BAR_COLUMNS)
 
 
 def universe_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study: tickers listed and found, bars, first and last bar date in the window."""
     return universe_bounds_of(read_universes(spark, data_dir), merged_bars(spark, data_dir))
 
 
 def universe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of each study's tickers inside its window (features use the full series)."""
     members = universe_members(read_universes(spark, data_dir))
     rows = rows_in_universes(feature_rows(spark, data_dir), members)
     return rows.select("universe_id", *FEATURE_TABLE_COLUMNS)
 
 
 def universe_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study: how often its tickers beat the risk-free return inside the window."""
     return universe_hits_of(read_universes(spark, data_dir), _returns_with_rate(spark, data_dir))
 
 

@@ -29,8 +29,12 @@ from alphaframe.operators import selection, splits
 from alphaframe.operators.metrics import accuracy, classification_report, confusion_matrix
 from alphaframe.plans import panel as pn
 
-# Target rows per partition of the assembled training rows.
-ROWS_PER_PARTITION = 250_000
+# Partitions of the assembled training rows: at most MAX_ROWS_PER_PARTITION
+# rows each, and, while every partition keeps MIN_ROWS_PER_PARTITION rows, at
+# least one per core, so a single fit uses the whole cluster. Every tree level
+# is one job over all partitions, so tiny partitions only add task overhead.
+MAX_ROWS_PER_PARTITION = 1_000_000
+MIN_ROWS_PER_PARTITION = 20_000
 
 # Fits submitted at once. A boosting iteration is a few short Spark jobs, so a
 # fit on a modest training set keeps about one core busy; several independent
@@ -75,7 +79,9 @@ class TrainingResult:
 
 
 def _sized(df: DataFrame, n_rows: int) -> DataFrame:
-    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(n_rows / MAX_ROWS_PER_PARTITION),
+                min(cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)), 1)
     return df.repartition(parts)
 
 
