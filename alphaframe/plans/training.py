@@ -55,6 +55,7 @@ class ModelInputs:
     test: DataFrame
     positive_weight: float
     n_train: int
+    digest: str = ""
 
 
 @dataclass
@@ -97,16 +98,26 @@ def prepare(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_splits:
     folded = splits.time_series_folds(train_rows, n_splits)
     keep = ["ticker", "date", "target_class", "weight", "position", "fold"]
     train = mdl.assemble(mdl.with_class_weight(folded, weight), names, keep)
-    n_train = train_rows.count()
+    n_train, digest = _count_and_digest(folded, names)
     train = _sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     test = mdl.assemble(mdl.with_class_weight(panel.where(~sample), weight), names,
                         ["ticker", "date", "target_class", "weight"])
-    return ModelInputs(panel, selected, names, train, test, weight, n_train)
+    return ModelInputs(panel, selected, names, train, test, weight, n_train, digest)
+
+
+def _count_and_digest(folded: DataFrame, features: Sequence[str]) -> tuple[int, str]:
+    """Row count and an order-free digest of the training rows (a sum of row
+    hashes), in one aggregation, so stored search scores are reused only for
+    the same training rows."""
+    row_hash = F.xxhash64("ticker", "date", "target_class", "fold", *features).cast("decimal(38,0)")
+    row = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
+    return int(row["n"]), str(row["h"])
 
 
 def _fingerprint(data_dir: str, inputs: ModelInputs, settings: Sequence[mdl.TreeSetting],
                  n_splits: int, seed: int) -> str:
     key = json.dumps({"dir": data_dir, "features": inputs.features, "n": inputs.n_train,
+                      "rows": inputs.digest,
                       "settings": [asdict(s) for s in settings], "splits": n_splits, "seed": seed},
                      sort_keys=True)
     return hashlib.sha256(key.encode()).hexdigest()[:16]
