@@ -129,11 +129,41 @@ def add_price_over_ma(df: DataFrame, periods: Sequence[int] = (10,), value: str
 
 def add_price_to_range(df: DataFrame, n: int = 252, value: str = "close",
                        key: str = "ticker", time: str = "date") -> DataFrame:
-    """Close over the highest and the lowest close of the last n rows ("52 weeks")."""
-    return df.withColumns({
-        "price_52w_high": ratio(F.col(value), rolling_max(value, n, key, time)),
-        "price_52w_low": ratio(F.col(value), rolling_min(value, n, key, time)),
+    """Close over the highest and the lowest close of the last n rows ("52 weeks").
+
+    A sliding frame re-aggregates every row of the frame for each row, which
+    for n = 252 costs hundreds of steps per row. Instead the extremes are built
+    by doubling: the extreme over 2k rows is the extreme of the k-row values
+    today and k rows back, so log2(n) lag steps cover the frame, and the count
+    of present values is a running count minus the running count n rows back.
+    Every step reuses the ticker partitioning and date order: no extra shuffle
+    or sort.
+    """
+    w = series_window(key, time)
+    tmp = f"__{value}"
+    out = df.withColumn(f"{tmp}_cum", F.count(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    out = out.withColumn(f"{tmp}_present",
+                         F.col(f"{tmp}_cum") - F.coalesce(F.lag(f"{tmp}_cum", n).over(w), F.lit(0)))
+    out = out.withColumns({f"{tmp}_hi": F.col(value), f"{tmp}_lo": F.col(value)})
+    span = 1
+    while span * 2 <= n:
+        out = out.withColumns({
+            f"{tmp}_hi": F.greatest(F.col(f"{tmp}_hi"), F.lag(f"{tmp}_hi", span).over(w)),
+            f"{tmp}_lo": F.least(F.col(f"{tmp}_lo"), F.lag(f"{tmp}_lo", span).over(w)),
+        })
+        span *= 2
+    if span < n:
+        back = n - span
+        out = out.withColumns({
+            f"{tmp}_hi": F.greatest(F.col(f"{tmp}_hi"), F.lag(f"{tmp}_hi", back).over(w)),
+            f"{tmp}_lo": F.least(F.col(f"{tmp}_lo"), F.lag(f"{tmp}_lo", back).over(w)),
+        })
+    full = F.col(f"{tmp}_present") == n
+    out = out.withColumns({
+        "price_52w_high": ratio(F.col(value), F.when(full, F.col(f"{tmp}_hi"))),
+        "price_52w_low": ratio(F.col(value), F.when(full, F.col(f"{tmp}_lo"))),
     })
+    return out.drop(f"{tmp}_cum", f"{tmp}_present", f"{tmp}_hi", f"{tmp}_lo")
 
 
 def add_bollinger(df: DataFrame, n: int = 20, deviations: float = 2.0, value: str = "close",
