@@ -19,3 +19,19 @@ def test_study_split_date():
     assert study_split_date(start, end, dt.date(2020, 6, 1)) == dt.date(2020, 6, 1)
     assert study_split_date(start, end, None) == start + (end - start) * 0.8
     assert start < study_split_date(start, end, None) < end
+
+
+def test_study_without_rows_is_reported_not_raised(spark, small_dir):
+    from alphaframe.plans import panel as pn
+    from alphaframe.plans.training import universe_training
+
+    # A made-up study listing a symbol that has no bars.
+    studies = spark.createDataFrame(
+        [(1, "empty study", [" zzzz"], dt.date(2015, 1, 1), dt.date(2016, 1, 1), None,
+          dt.datetime(2020, 1, 1))],
+        "universe_id bigint, name string, tickers array<string>, start_date date, end_date date, "
+        "split_date date, created_at timestamp")
+    report = universe_training(spark, pn.labelled_from_dir(spark, small_dir),
+                               pn.rates_from_dir(spark, small_dir), studies, small_dir).collect()
+    assert len(report) == 1 and report[0]["status"].startswith("failed")
+    assert report[0]["split_date"] == dt.date(2015, 1, 1) + (dt.date(2016, 1, 1) - dt.date(2015, 1, 1)) * 0.8
