@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaframe.llm import bpe, exact_dedup, language, packing
+from alphaframe.llm import bpe, embeddings, exact_dedup, language, licenses, packing, surrogates
 from alphaframe.llm.storage import shuffle_width
 from alphaframe.session import shared_dir
 from alphaframe.sources.tables import read_table
@@ -48,3 +48,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document, with where its licence phrases stand."""
+    return licenses.detect(read_table(spark, data_dir, "documents")).drop("detections")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its near duplicates of the same label and the one that is kept."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "surrogates") -> DataFrame:
+    """Every document's text with personal data replaced by keyed surrogates."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
