@@ -11,13 +11,13 @@ and its arcs are the word's tokens. Decoding writes out the labels of the arcs.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -26,12 +26,7 @@ from pyspark.sql import functions as F
 from alphaframe.llm.text_batches import slices
 from alphaframe.llm.token_cache import ChunkCache
 
-# Unicode white space, as the vocabulary's split pattern means it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-#: A Latin word, a run of other characters that aren't white space, or white space; the
-#: blank before a word or run belongs to it. Words never reach across these chunks.
-_CHUNK = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?!\\w)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Splits a chunk into words, each of which is encoded by itself.
+#: Splits a text into words, each of which is encoded by itself.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -57,7 +52,7 @@ class BpeAutomaton:
         self.token_id = {plain(t): i for t, i in model["vocab"].items() if t not in self.special}
         self.label = {i: t for t, i in self.token_id.items()}
         self.label |= {i: t.encode() for t, i in self.special.items()}
-        self._split_special = regex.compile(
+        self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
         # A state is named by the token that leads to it, and START by none. It has its own
@@ -69,11 +64,13 @@ class BpeAutomaton:
         for rank, merge in enumerate(model["merges"]):
             a, b = (plain(t) for t in (merge.split(" ") if isinstance(merge, str) else merge))
             self._add_merge(rank, self.token_id[a], self.token_id[b], self.token_id[a + b])
-        # Longest token by its first bytes.
-        self.reach: dict[bytes, int] = {}
+        # Lengths of tokens by their first three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
         for token in self.token_id:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
+            lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
+        self.words: dict[str, list[int]] = {}
 
     def _add_merge(self, rank: int, a: int, b: int, token: int) -> None:
         """Take arc ``b`` out after ``a``, and let ``token`` lead where ``b`` leads."""
@@ -114,32 +111,35 @@ class BpeAutomaton:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Tokens on the one accepted path; longer arcs are tried first."""
-        n, at, state, size = len(word), 0, START, len(word)
-        reach = self.reach
+        n, at, state, below = len(word), 0, START, NEVER
         path: list[tuple[int, int, int]] = []
         dead: set[tuple[int, int]] = set()
-        ids, has_arc = self.token_id, self.has_arc
+        ids, has_arc, lengths = self.token_id, self.has_arc, self.lengths
         while at < n:
-            size = min(size, n - at, reach.get(word[at:at + 3], 2))
-            while size:
-                token = ids.get(word[at:at + size], -1)
-                if token >= 0 and has_arc(state, token) and (at + size, token) not in dead:
-                    path.append((at, state, token))
-                    at, state, size = at + size, token, n
-                    break
-                size -= 1
+            for size in lengths.get(word[at:at + 3], (2, 1)):
+                if size < below and at + size <= n:
+                    token = ids.get(word[at:at + size], -1)
+                    if token >= 0 and has_arc(state, token) and (at + size, token) not in dead:
+                        path.append((at, state, token))
+                        at, state, below = at + size, token, NEVER
+                        break
             else:  # no way on from here: take the arc before it back, and try a shorter one
                 dead.add((at, state))
-                end = at
+                below = at
                 at, state, _ = path.pop()
-                size = end - at - 1
+                below -= at
         return [token for _, _, token in path]
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        return [[t for w in _WORD.findall(c) for t in self.encode_word(w.encode())] for c in chunks]
+    def word_ids(self, word: str) -> list[int]:
+        ids = self.words.get(word)
+        if ids is None:
+            if len(self.words) > 300_000:
+                self.words.clear()
+            ids = self.words[word] = self.encode_word(word.encode())
+        return ids
 
-    def chunks(self, text: str) -> list[str]:
-        return _CHUNK.findall(text)
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        return [[t for w in _WORD.findall(c) for t in self.word_ids(w)] for c in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
         """The arcs' labels in a row."""
@@ -155,15 +155,17 @@ class BpeCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         special = self.automaton.special
-        plain = [not any(s in t for s in special) for t in texts]
-        found = iter(self.cache.ids([self.automaton.chunks(t) for t, p in zip(texts, plain) if p]))
-        return [next(found) if p else self._with_special(t) for t, p in zip(texts, plain)]
-
-    def _with_special(self, text: str) -> np.ndarray:
-        parts = self.automaton._split_special.split(text)
-        ids = self.cache.ids([self.automaton.chunks(p) if i % 2 == 0 else [] for i, p in enumerate(parts)])
-        return np.concatenate([np.array([self.automaton.special[p]], np.uint32) if i % 2 else ids[i]
-                               for i, p in enumerate(parts)])
+        # Words don't reach across a single blank; texts with a longer gap are split whole.
+        plain = [not ("  " in t or t[-1:].isspace() or any(s in t for s in special)) for t in texts]
+        ids = self.cache.ids(pc.split_pattern(
+            pa.array([t if p else "" for t, p in zip(texts, plain)], pa.string()), " "), " ")
+        return [found if p else self._encode_whole(t) for t, p, found in zip(texts, plain, ids)]
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        special, split = self.automaton.special, self.automaton.split_special
+        parts = split.split(text) if split else [text]
+        return np.fromiter((i for part in parts for i in (
+            [special[part]] if part in special else self.automaton.encode_chunks([part])[0])), np.uint32)
 
 
 @lru_cache(maxsize=2)

@@ -10,12 +10,15 @@ greedily in a row and cut where a window ends.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,10 +45,24 @@ class WordTokenizer:
         self.cache = ChunkCache(self._encode)
 
     def _encode(self, chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        """Ids of each chunk, encoded a few to a text and told apart by where they start."""
+        groups = [chunks[i:i + 32] for i in range(0, len(chunks), 32)]
+        ids = []
+        for group, found in zip(groups, self.tokenizer.encode_batch(
+                [" ".join(g) for g in groups], add_special_tokens=False)):
+            tokens, starts = found.ids, [0, *accumulate(len(c) + 1 for c in group)]
+            at = [start for start, _ in found.offsets]
+            cuts = [bisect_left(at, s) for s in starts]
+            ids += [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return self.cache.ids([[t] if any(c in t for c in _SEPARATORS) else t.split() for t in texts])
+        odd = {i for i, t in enumerate(texts) if not t.isprintable() and any(c in t for c in _SEPARATORS)}
+        plain = pc.utf8_split_whitespace(pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.string()))
+        ids = self.cache.ids(plain)
+        for i in odd:
+            ids[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -136,6 +153,7 @@ def plan(histogram: np.ndarray, depth: int = 3) -> tuple[pd.DataFrame, np.ndarra
     scale = max(1.0, float(histogram.max(initial=0)))
     times = np.floor(nonnegative_least_squares(use, histogram / scale) * scale + 1e-6).astype(np.int64)
     taken, runs, sequences = np.zeros(bins, np.int64), [], 0
+    times[0] = histogram[-1]
     for k in np.argsort(-times, kind="stable"):
         need = use[:, k].astype(np.int64)
         repeats = min(int(times[k]), int((left[need > 0] // need[need > 0]).min()))

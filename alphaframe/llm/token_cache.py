@@ -6,9 +6,10 @@ from collections.abc import Callable
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 #: Chunks kept by one worker; the cache starts afresh beyond it.
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 600_000
 
 
 class ChunkCache:
@@ -38,19 +39,30 @@ class ChunkCache:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, flat])
 
-    def ids(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Ids of each text, given as its chunks."""
-        if len(self.index) > self.limit:
-            self._clear()
-        chunks = list(chain.from_iterable(texts))
+    def lookup(self, chunks: list[str]) -> np.ndarray:
+        """Places of different chunks in the cache, after learning new ones."""
         at = np.fromiter(map(self.index.get, chunks, repeat(-1)), np.int64, len(chunks))
         unknown = np.flatnonzero(at < 0)
         if len(unknown):
-            self._learn(list(dict.fromkeys(chunks[i] for i in unknown)))
-            at[unknown] = [self.index[chunks[i]] for i in unknown]
+            at[unknown] = len(self.index) + np.arange(len(unknown))
+            self._learn([chunks[i] for i in unknown])
+        return at
+
+    def ids(self, texts: pa.ListArray, blank: str = "") -> list[np.ndarray]:
+        """Ids of each text, given as its chunks; ``blank`` goes before all but the first."""
+        if len(self.index) > self.limit:
+            self._clear()
+        ends = texts.offsets.to_numpy()
+        words = texts.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+        ends = ends - ends[0]
+        names = words.dictionary.to_pylist()
+        known = self.lookup([blank + w for w in names] if blank else names)
+        at = known[words.indices.to_numpy()]
+        if blank:
+            first = np.unique(ends[:-1][ends[:-1] < ends[1:]])
+            which, back = np.unique(words.indices.to_numpy()[first], return_inverse=True)
+            at[first] = self.lookup([names[i] for i in which])[back]
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        where = np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        last = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-        cuts = np.concatenate([[0], ends])[last]
-        return np.split(self.flat[where], cuts[:-1]) if len(texts) else []
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        where = np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])
+        return np.split(self.flat[where], upto[ends[1:-1]])
