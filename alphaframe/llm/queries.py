@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaframe.llm import bpe, embeddings, exact_dedup, language, licenses, packing, surrogates
+from alphaframe.llm import (bpe, embeddings, exact_dedup, language, licenses, ngram_join, packing, suffix_dedup,
+                            surrogates)
 from alphaframe.llm.storage import shuffle_width
 from alphaframe.session import shared_dir
 from alphaframe.sources.tables import read_table
@@ -55,6 +56,17 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.detect(read_table(spark, data_dir, "documents")).drop("detections")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the first of the documents that share three quarters of its phrases."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with what is left after passages of earlier documents are taken out."""
+    found = suffix_dedup.remove_repeated(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its near duplicates of the same label and the one that is kept."""
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
