@@ -9,6 +9,8 @@ settled there, so a passage that very many documents share leaves each lot once.
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaframe.llm.storage import materialise
+from alphaframe.llm.storage import materialise, shuffle_width
 from alphaframe.llm.suffix_windows import DEPTH, PLACES, Runs, repeated, runs, sides
+from alphaframe.session import scratch_path
 
+#: Bytes of a sample's name that are matched; names equal by chance cost time, not right results.
+NAME_BYTES = 5
 #: Bytes of text in a lot (or one longer text), and bytes of text for each bucket.
 LOT_BYTES, BUCKET_BYTES = 8_000_000, 16_000_000
 NO_ID = np.iinfo(np.int64).max
@@ -67,7 +72,7 @@ def _deal(lot: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> list[
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return [(lot, b, values[order[x:y]].tobytes()) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
+    return [(lot, b, zlib.compress(values[order[x:y]].tobytes(), 1)) for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
 
 
 def _rows(found: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -77,17 +82,29 @@ def _rows(found: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
                                          names=["lot", "bucket", "data"])
 
 
+def _short(names: np.ndarray) -> np.ndarray:
+    """The last bytes of each name, one row for each."""
+    return np.ascontiguousarray(names.astype("<u8")).view("u1").reshape(-1, 8)[:, :NAME_BYTES]
+
+
+def _names(data: bytes) -> np.ndarray:
+    """Names out of their last bytes."""
+    names = np.zeros((len(data) // NAME_BYTES, 8), "u1")
+    names[:, :NAME_BYTES] = np.frombuffer(data, "u1").reshape(-1, NAME_BYTES)
+    return names.view("<u8").ravel()
+
+
 def _common_names(frame: pd.DataFrame) -> pd.DataFrame:
     """For each lot of a bucket, its sample names that another lot has too."""
-    parts = [np.frombuffer(d, "<u8") for d in frame["data"]]
+    parts = [_names(zlib.decompress(d)) for d in frame["data"]]
     names, inverse, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
     flags = np.split(n[inverse] > 1, np.cumsum([len(p) for p in parts])[:-1])
-    return pd.DataFrame({"lot": frame["lot"], "data": [p[f].tobytes() for p, f in zip(parts, flags)]})
+    return pd.DataFrame({"lot": frame["lot"], "data": [_short(p[f]).tobytes() for p, f in zip(parts, flags)]})
 
 
 def _sorted_bucket(frame: pd.DataFrame) -> pd.DataFrame:
     """For each lot of a bucket, the strings that a smaller document of any lot has too."""
-    parts = [np.frombuffer(d, _SENT) for d in frame["data"]]
+    parts = [np.frombuffer(zlib.decompress(d), _SENT) for d in frame["data"]]
     sent = np.concatenate(parts)
     bits = repeated(np.ascontiguousarray(sent["after"]), np.ascontiguousarray(sent["before"]),
                     sent["low"], sent["high"], sent["doc"])
@@ -105,6 +122,14 @@ def _describe_runs(raw: np.ndarray, ends: np.ndarray, ids: np.ndarray, found: Ru
     return sent
 
 
+def _bucketed(lots: DataFrame) -> DataFrame:
+    """``lots`` written so that replies can be joined to them without moving the texts."""
+    table = f"text_lots_{uuid.uuid4().hex[:12]}"
+    (lots.write.format("parquet").bucketBy(shuffle_width(lots), "lot")
+     .option("path", scratch_path(lots.sparkSession, "lots")).saveAsTable(table))
+    return lots.sparkSession.table(table)
+
+
 def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and kept (binary).
 
@@ -115,8 +140,9 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     id take nothing from each other.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    lots = materialise(rows.mapInArrow(
-        _lots, "lot long, size long, ids array<long>, ends binary, packed binary"), "lots")
+    lots = _bucketed(rows.mapInArrow(
+        _lots, "lot long, size long, ids array<long>, ends binary, packed binary"))
+    whole = np.uint64((1 << 8 * NAME_BYTES) - 1)
     buckets = max(1, -(-(lots.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
     packed = "lot long, bucket long, data binary"
 
@@ -124,15 +150,16 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         for batch in batches:
             for row in batch.to_pylist():
                 raw, ends, _ = _open(row)
-                own = np.unique(runs(raw, ends).name)
-                yield from _rows(_deal(row["lot"], own, own, buckets))
+                own = np.unique(runs(raw, ends).name & whole)
+                yield from _rows(_deal(row["lot"], own, _short(own), buckets))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 raw, ends, ids = _open(row)
                 found = runs(raw, ends)
-                common = np.frombuffer(b"".join(row["replies"] or []), "<u8")
+                found.name &= whole
+                common = _names(b"".join(row["replies"] or []))
                 own, inverse, n = np.unique(found.name, return_inverse=True, return_counts=True)
                 elsewhere = np.isin(own, common)[inverse]
                 tied = elsewhere | (n[inverse] > 1)
