@@ -399,22 +399,14 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit_default(_model_panel(spark, data_dir))
 
 
-_RUNS: dict[tuple[int, str], training.TrainingResult] = {}
-
-
 def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingResult:
-    # The importance, top-feature, prediction and end-to-end queries read one
-    # training run; within a session it is done once per data folder.
-    key = (id(spark), data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = training.run_training(spark, _model_panel(spark, data_dir), data_dir)
-    return _RUNS[key]
+    return training.run_training(spark, _model_panel(spark, data_dir))
 
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded random search over the grid, scored by mean accuracy on five expanding folds."""
     inputs = training.prepare(_model_panel(spark, data_dir))
-    return training.tuned_search(spark, inputs, data_dir).summary.select(
+    return training.tuned_search(spark, inputs).summary.select(
         "candidate", "n_estimators", "max_depth", "learning_rate", "subsample",
         "colsample_bytree", "mean_accuracy", "best")
 
@@ -444,7 +436,7 @@ def universe_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     its own tickers, window and split date; one report row per study."""
     return training.universe_training(spark, pn.labelled_from_dir(spark, data_dir),
                                       pn.rates_from_dir(spark, data_dir),
-                                      read_universes(spark, data_dir), data_dir)
+                                      read_universes(spark, data_dir))
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """End-to-end model jobs: selection, tuned boosted trees, hold-out evaluation.
 
 The modelling panel is materialised once in the shared checkpoint folder and
-every fit reads the assembled rows from a persisted DataFrame. Only names,
+every fit reads the assembled rows from there. Only names,
 settings, fold scores and fitted models reach the driver; predictions and
 metrics stay DataFrames.
 
@@ -13,12 +13,9 @@ hold-out rows; there is no gap between train and hold-out.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +26,7 @@ from alphaframe.operators import selection, splits
 from alphaframe.operators.metrics import accuracy, classification_report, confusion_matrix
 from alphaframe.plans import panel as pn
 
-# Partitions of the assembled training rows: at most MAX_ROWS_PER_PARTITION
-# rows each, and, while every partition keeps MIN_ROWS_PER_PARTITION rows, at
-# least one per core, so a single fit uses the whole cluster. Every tree level
-# is one job over all partitions, so tiny partitions only add task overhead.
-MAX_ROWS_PER_PARTITION = 1_000_000
-MIN_ROWS_PER_PARTITION = 20_000
-
-# Fits submitted at once. A boosting iteration is a few short Spark jobs, so a
-# fit on a modest training set keeps about one core busy; several independent
-# fits (settings x folds) at once keep the executors full.
-FIT_PARALLELISM = 8
-
-# Studies trained at once by the per-study run; each runs its own search with
-# FIT_PARALLELISM // 2 concurrent fits.
+# Studies trained at once by the per-study run.
 STUDY_PARALLELISM = 4
 
 
@@ -55,7 +39,6 @@ class ModelInputs:
     test: DataFrame
     positive_weight: float
     n_train: int
-    digest: str = ""
 
 
 @dataclass
@@ -79,13 +62,6 @@ class TrainingResult:
     extras: dict = field(default_factory=dict)
 
 
-def _sized(df: DataFrame, n_rows: int) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(n_rows / MAX_ROWS_PER_PARTITION),
-                min(cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION)), 1)
-    return df.repartition(parts)
-
-
 def prepare(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_splits: int = 5,
             select_on: str = "all") -> ModelInputs:
     """Select features, weigh classes and assemble fold-tagged training rows."""
@@ -95,98 +71,28 @@ def prepare(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_splits:
     names = selection.selected_names(selected)
     train_rows = panel.where(sample)
     weight = splits.positive_class_weight(train_rows)
+    if train_rows.limit(n_splits + 1).count() <= n_splits:
+        raise ValueError(f"time-series folds need at least {n_splits + 1} training rows")
     folded = splits.time_series_folds(train_rows, n_splits)
     keep = ["ticker", "date", "target_class", "weight", "position", "fold"]
     train = mdl.assemble(mdl.with_class_weight(folded, weight), names, keep)
-    n_train, digest = _count_and_digest(folded, names)
-    train = _sized(train, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = pn.materialize(train)
     test = mdl.assemble(mdl.with_class_weight(panel.where(~sample), weight), names,
                         ["ticker", "date", "target_class", "weight"])
-    return ModelInputs(panel, selected, names, train, test, weight, n_train, digest)
-
-
-def _count_and_digest(folded: DataFrame, features: Sequence[str]) -> tuple[int, str]:
-    """Row count and an order-free digest of the training rows (a sum of row
-    hashes), in one aggregation, so stored search scores are reused only for
-    the same training rows."""
-    row_hash = F.xxhash64("ticker", "date", "target_class", "fold", *features).cast("decimal(38,0)")
-    row = folded.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).first()
-    return int(row["n"]), str(row["h"])
-
-
-def _fingerprint(data_dir: str, inputs: ModelInputs, settings: Sequence[mdl.TreeSetting],
-                 n_splits: int, seed: int) -> str:
-    key = json.dumps({"dir": data_dir, "features": inputs.features, "n": inputs.n_train,
-                      "rows": inputs.digest,
-                      "settings": [asdict(s) for s in settings], "splits": n_splits, "seed": seed},
-                     sort_keys=True)
-    return hashlib.sha256(key.encode()).hexdigest()[:16]
-
-
-_SEARCH_MEMO: dict[str, list[dict]] = {}
-
-
-def tuned_search(spark: SparkSession, inputs: ModelInputs, data_dir: str,
-                 n_iter: int = mdl.SEARCH_DRAWS, n_splits: int = 5, seed: int = mdl.SEED,
-                 parallelism: int = FIT_PARALLELISM) -> SearchResult:
-    """Seeded random search on expanding folds.
-
-    Fold scores are kept in the shared folder under a fingerprint of the
-    inputs, so a stopped search resumes with the fits it has not finished,
-    and later steps of the same study reuse the scores.
-    """
-    settings = mdl.draw_settings(n_iter, seed)
-    fp = _fingerprint(data_dir, inputs, settings, n_splits, seed)
-    store = f"{pn.shared_dir(spark).rstrip('/')}/search-scores/{fp}"
-    done = _SEARCH_MEMO.get(fp)
-    if done is None:
-        done = _read_scores(spark, store)
-    have = {(r["candidate"], r["fold"]) for r in done}
-    todo = [(c, s, f) for c, s in enumerate(settings, start=1) for f in range(1, n_splits + 1)
-            if (c, f) not in have]
-
-    def run(task):
-        c, s, f = task
-        rec = {"candidate": c, "fold": f, **asdict(s),
-               "accuracy": mdl.fold_accuracy(inputs.train, s, f, seed)}
-        _append_score(spark, store, rec)
-        return rec
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done = list(done) + list(pool.map(run, todo))
-    _SEARCH_MEMO[fp] = done
-    summary = mdl.summarize_search(spark, done)
-    best_row = summary.where("best").first()
-    best = mdl.TreeSetting(int(best_row["n_estimators"]), int(best_row["max_depth"]),
-                           float(best_row["learning_rate"]), float(best_row["subsample"]),
-                           float(best_row["colsample_bytree"]))
-    return SearchResult(done, summary, best)
-
-
-_SCORE_SCHEMA = ("candidate int, fold int, n_estimators int, max_depth int, learning_rate double, "
-                 "subsample double, colsample_bytree double, accuracy double")
-
-
-def _read_scores(spark: SparkSession, store: str) -> list[dict]:
-    try:
-        rows = spark.read.schema(_SCORE_SCHEMA).parquet(f"{store}/*").collect()
-    except Exception:
-        return []
-    seen = {}
-    for r in rows:
-        seen[(r["candidate"], r["fold"])] = r.asDict()
-    return list(seen.values())
+    return ModelInputs(panel, selected, names, train, test, weight, train.count())
 
 
-def _append_score(spark: SparkSession, store: str, rec: dict) -> None:
-    # One folder per (candidate, fold): fits finish concurrently, and separate
-    # folders keep their commits from sharing one temporary directory.
-    path = f"{store}/candidate-{rec['candidate']}-fold-{rec['fold']}"
-    spark.createDataFrame([rec], _SCORE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+def tuned_search(spark: SparkSession, inputs: ModelInputs, n_iter: int = mdl.SEARCH_DRAWS, n_splits: int = 5,
+                 seed: int = mdl.SEED) -> SearchResult:
+    """Seeded random search on expanding folds."""
+    scores = mdl.search_scores(inputs.train, mdl.draw_settings(n_iter, seed), n_splits, seed)
+    summary = mdl.summarize_search(spark, scores)
+    best = summary.where("best").first()
+    return SearchResult(scores, summary, mdl.TreeSetting(*(best[f.name] for f in fields(mdl.TreeSetting))))
 
 
 def refit_and_score(inputs: ModelInputs, setting: mdl.TreeSetting, features: Sequence[str],
-                    seed: int = mdl.SEED) -> tuple[mdl.GBTClassificationModel, DataFrame]:
+                    seed: int = mdl.SEED) -> tuple[mdl.BoostedTrees, DataFrame]:
     """Fit ``setting`` on all training rows using ``features`` and score the hold-out rows."""
     keep_train = ["ticker", "date", "target_class", "weight"]
     train = _assemble_subset(inputs, inputs.train, features, keep_train)
@@ -215,14 +121,12 @@ def fit_default(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE,
     return scored
 
 
-def run_training(spark: SparkSession, panel: DataFrame, data_dir: str,
-                 split_date: str = pn.DEFAULT_SPLIT_DATE, n_iter: int = mdl.SEARCH_DRAWS,
-                 n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
-                 parallelism: int = FIT_PARALLELISM) -> TrainingResult:
+def run_training(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_iter: int = mdl.SEARCH_DRAWS,
+                 n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED) -> TrainingResult:
     """Selection, search, importance, top-k refit, hold-out predictions and metrics."""
     inputs = prepare(panel, split_date, n_splits)
-    search = tuned_search(spark, inputs, data_dir, n_iter, n_splits, seed, parallelism)
-    best_model = mdl.fit(inputs.train.select("target_class", "weight", "features"), search.best, seed)
+    search = tuned_search(spark, inputs, n_iter, n_splits, seed)
+    best_model = mdl.fit(inputs.train, search.best, seed)
     importance = mdl.feature_importance(spark, best_model, inputs.features)
     top = mdl.top_features(importance, top_k)
     top_names = [r["feature"] for r in top.orderBy("rank").collect()]
@@ -236,7 +140,7 @@ def run_training(spark: SparkSession, panel: DataFrame, data_dir: str,
 
 
 def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING,
-                 seed: int = mdl.SEED, parallelism: int = FIT_PARALLELISM) -> DataFrame:
+                 seed: int = mdl.SEED, parallelism: int = 4) -> DataFrame:
     """Yearly walk-forward check: for each year Y whose earlier rows hold both
     classes, train on rows before 1 January of Y and predict Y."""
     spark = panel.sparkSession
@@ -253,7 +157,7 @@ def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTIN
         neg += r["rows"] - r["positives"]
         pos += r["positives"]
     eligible = [c for c in cumulative if c[3] > 0 and c[4] > 0 and c[0] != first_year]
-    rows = mdl.assemble(panel, names, ["date", "target_class"]).withColumn("year", F.year("date"))
+    rows = mdl.assemble(panel, names, ["ticker", "date", "target_class"]).withColumn("year", F.year("date"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(c):
@@ -289,7 +193,7 @@ def study_split_date(start, end, split):
 
 
 def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame,
-                      universes: DataFrame, data_dir: str, n_iter: int = mdl.SEARCH_DRAWS,
+                      universes: DataFrame, n_iter: int = mdl.SEARCH_DRAWS,
                       n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
                       parallelism: int = STUDY_PARALLELISM) -> DataFrame:
     """The full training run once per study universe, on its tickers inside its
@@ -315,11 +219,9 @@ def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame
         own = tagged.where(F.col("universe_id") == study["universe_id"]).drop("universe_id")
         try:
             panel = pn.modelling_panel(own, rates)
-            result = run_training(spark, panel, f"{data_dir}#universe={study['universe_id']}",
-                                  split.isoformat(), n_iter, n_splits, top_k, seed,
-                                  parallelism=max(1, FIT_PARALLELISM // 2))
-        except Exception as err:  # reported per study; see docstring
-            return {**base, "status": f"failed: {str(err).splitlines()[0][:300]}"}
+            result = run_training(spark, panel, split.isoformat(), n_iter, n_splits, top_k, seed)
+        except ValueError as err:  # the study's rows can't be trained on; see docstring
+            return {**base, "status": f"failed: {err}"}
         best = result.search.summary.where("best").first()
         acc = result.accuracy.first()
         return {**base, "status": "ok",

@@ -32,6 +32,6 @@ def test_study_without_rows_is_reported_not_raised(spark, small_dir):
         "universe_id bigint, name string, tickers array<string>, start_date date, end_date date, "
         "split_date date, created_at timestamp")
     report = universe_training(spark, pn.labelled_from_dir(spark, small_dir),
-                               pn.rates_from_dir(spark, small_dir), studies, small_dir).collect()
+                               pn.rates_from_dir(spark, small_dir), studies).collect()
     assert len(report) == 1 and report[0]["status"].startswith("failed")
     assert report[0]["split_date"] == dt.date(2015, 1, 1) + (dt.date(2016, 1, 1) - dt.date(2015, 1, 1)) * 0.8
