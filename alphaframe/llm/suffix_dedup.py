@@ -27,7 +27,7 @@ from alphaframe.session import scratch_path
 #: Bytes of a sample's name that are matched; names equal by chance cost time, not right results.
 NAME_BYTES = 5
 #: Bytes of text in a lot (or one longer text), and bytes of text for each bucket.
-LOT_BYTES, BUCKET_BYTES = 8_000_000, 16_000_000
+LOT_BYTES, BUCKET_BYTES = 4_000_000, 16_000_000
 NO_ID = np.iinfo(np.int64).max
 _SENT = np.dtype([("sample", "<u4"), ("low", "u1"), ("high", "u1"), ("doc", "<i8"), ("after", "u1", DEPTH),
                   ("before", "u1", PLACES)])

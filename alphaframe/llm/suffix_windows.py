@@ -51,7 +51,7 @@ def runs(raw: np.ndarray, ends: np.ndarray) -> Runs:
     """Runs of all strings of ``DEPTH`` bytes that lie within one text; texts end at ``ends``."""
     sizes = np.diff(ends, prepend=0)
     hashes = _gram_hashes(raw)
-    low, at = (hashes >> np.uint64(32)).astype(np.uint32), np.arange(len(raw), dtype=np.int64)
+    low, at = (hashes >> np.uint64(32)).astype(np.uint32), np.arange(len(raw), dtype=np.int32)
     reach = 1
     while reach < PLACES:  # smallest of the next ``reach`` hashes, the first of equal ones
         step = min(reach, PLACES - reach)
@@ -62,7 +62,7 @@ def runs(raw: np.ndarray, ends: np.ndarray) -> Runs:
         at = np.where(less, at[step:], at[:-step])
         reach += step
     inside = np.concatenate([np.arange(max(0, n - DEPTH + 1)) + e - n for n, e in zip(sizes, ends)] or [np.zeros(0)]).astype(np.int64)
-    samples = at[inside]
+    samples = at[inside].astype(np.int64)
     new = np.ones(len(inside), bool)
     new[1:] = (samples[1:] != samples[:-1]) | (inside[1:] != inside[:-1] + 1)
     start = np.flatnonzero(new)
