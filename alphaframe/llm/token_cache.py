@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Chunks kept by one worker; the cache starts afresh beyond it.
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 200_000
 
 
 class ChunkCache:
