@@ -30,7 +30,7 @@ from alphaframe.plans.features import feature_table, labelled_table
 from alphaframe.plans.sizing import has_at_most
 from alphaframe.schema import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, MERGED_BAR_COLUMNS
 from alphaframe.sources import raw_csv
-from alphaframe.sources.bars import daily_bars, merged_bars, read_price_bars
+from alphaframe.sources.bars import daily_bars, daily_closes, merged_bars, read_price_bars
 from alphaframe.sources.rates import merge_rate_quotes as merge_quotes
 from alphaframe.sources.rates import read_rate_quotes, risk_free_rates as rates_of
 from alphaframe.sources.tables import read_table
@@ -104,75 +104,75 @@ def risk_free_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """close / close n rows earlier - 1 for n = 1, 5, 21 on each merged daily series."""
-    df = ind.add_simple_returns(_bars(spark, data_dir), (1, 5, 21))
+    df = ind.add_simple_returns(daily_closes(spark, data_dir), (1, 5, 21))
     return _keyed(df, "return_1d", "return_5d", "return_21d")
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(close / close n rows earlier) for n = 1, 5, 21."""
-    df = ind.add_log_returns(_bars(spark, data_dir), (1, 5, 21))
+    df = ind.add_log_returns(daily_closes(spark, data_dir), (1, 5, 21))
     return _keyed(df, "log_return_1d", "log_return_5d", "log_return_21d")
 
 
 def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """close / close n rows earlier for n = 5, 21."""
-    df = ind.add_momentum(_bars(spark, data_dir), (5, 21))
+    df = ind.add_momentum(daily_closes(spark, data_dir), (5, 21))
     return _keyed(df, "momentum_5d", "momentum_21d")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample deviation of the 1-row return over full 5- and 21-row windows."""
-    df = ind.add_volatility(_bars(spark, data_dir), (5, 21))
+    df = ind.add_volatility(daily_closes(spark, data_dir), (5, 21))
     return _keyed(df, "vol_5d", "vol_21d")
 
 
 def rolling_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of the close among the last five closes, scaled to [0, 1]."""
-    return _keyed(ind.add_rolling_rank(_bars(spark, data_dir), 5), "rank_5d")
+    return _keyed(ind.add_rolling_rank(daily_closes(spark, data_dir), 5), "rank_5d")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing means of the close over full 10- and 21-row windows."""
-    return _keyed(ind.add_moving_averages(_bars(spark, data_dir), (10, 21)), "ma_10", "ma_21")
+    return _keyed(ind.add_moving_averages(daily_closes(spark, data_dir), (10, 21)), "ma_10", "ma_21")
 
 
 def price_over_ma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close over its trailing 10-row mean."""
-    return _keyed(ind.add_price_over_ma(_bars(spark, data_dir), (10,)), "price_over_ma10")
+    return _keyed(ind.add_price_over_ma(daily_closes(spark, data_dir), (10,)), "price_over_ma10")
 
 
 def price_to_52w_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close over the highest and the lowest close of the last 252 rows."""
-    return _keyed(ind.add_price_to_range(_bars(spark, data_dir), 252), "price_52w_high", "price_52w_low")
+    return _keyed(ind.add_price_to_range(daily_closes(spark, data_dir), 252), "price_52w_high", "price_52w_low")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-row mean, mean +/- two population deviations, and the band width."""
-    return _keyed(ind.add_bollinger(_bars(spark, data_dir), 20, 2.0),
+    return _keyed(ind.add_bollinger(daily_closes(spark, data_dir), 20, 2.0),
                   "bb_bbm", "bb_bbh", "bb_bbl", "bb_width")
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive averages of the close with spans 12 and 26."""
-    bars = _bars(spark, data_dir).select("ticker", "date", "close")
+    bars = daily_closes(spark, data_dir)
     return _keyed(add_recursive_indicators(bars, ema_spans=(12, 26)), "ema_12", "ema_26")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-row relative strength index of the close."""
-    bars = _bars(spark, data_dir).select("ticker", "date", "close")
+    bars = daily_closes(spark, data_dir)
     return _keyed(add_recursive_indicators(bars, rsi_window=14), "rsi_14")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD line (EMA 12 - EMA 26), its span-9 signal line and their difference."""
-    bars = _bars(spark, data_dir).select("ticker", "date", "close")
+    bars = daily_closes(spark, data_dir)
     return _keyed(add_recursive_indicators(bars, macd_spans=(12, 26, 9)), "macd", "macd_signal", "macd_diff")
 
 
 def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """21-row forward return of the close on the merged daily series."""
-    bars = _bars(spark, data_dir).select("ticker", "date", "close")
+    bars = daily_closes(spark, data_dir)
     return ind.add_forward_return(bars, 21).select("ticker", "date", "close", "forward_return")
 
 
@@ -351,7 +351,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1, 5, 50, 95 and 99 percent quantiles of the daily return per ticker."""
-    returns = ind.add_simple_returns(_bars(spark, data_dir).select("ticker", "date", "close"), (1,))
+    returns = ind.add_simple_returns(daily_closes(spark, data_dir), (1,))
     return approx.approx_quantiles(returns, "return_1d", "ticker")
 
 

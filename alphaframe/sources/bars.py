@@ -16,6 +16,8 @@ upserts can still break ties exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ from alphaframe.functions.columns import nan_to_null, normalized_ticker
 from alphaframe.schema import BAR_COLUMNS, MERGED_BAR_COLUMNS, PRICE_COLUMNS
 from alphaframe.sources.tables import read_table
 
-# Fields of the winning row, tie-break keys first.
-_WINNER_FIELDS = ["loaded_at", "load_id", "source_ticker"] + BAR_COLUMNS
+# What decides between deliveries of a bar; rows equal in these are copies.
+_WINNER_KEYS = ["loaded_at", "load_id", "source_ticker"]
 
 
 def read_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,16 +44,18 @@ def normalize_price_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_normalized_bars(bars: DataFrame) -> DataFrame:
+def merge_normalized_bars(bars: DataFrame, columns: Sequence[str] = BAR_COLUMNS) -> DataFrame:
     """Latest delivery per (ticker, date) over normalised rows or merged tables.
 
+    Only the bar columns named in ``columns`` are read and moved.
+
     Accepts any union of normalised raw rows and earlier merge results, since
     both carry ``source_ticker``. Output keeps ``source_ticker``.
     """
-    winner = F.max(F.struct(*_WINNER_FIELDS)).alias("w")
+    winner = F.max(F.struct(*_WINNER_KEYS, *columns)).alias("w")
     merged = bars.groupBy("ticker", "date").agg(winner)
     return merged.select("ticker", "date", *[F.col(f"w.{c}").alias(c) for c in
-                                            BAR_COLUMNS + ["load_id", "loaded_at", "source_ticker"]])
+                                            [*columns, "load_id", "loaded_at", "source_ticker"]])
 
 
 def merge_bar_loads(raw: DataFrame) -> DataFrame:
@@ -64,6 +68,12 @@ def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_bar_loads(read_price_bars(spark, data_dir))
 
 
+def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged daily closes of a data folder; the scan reads no other price."""
+    raw = normalize_price_bars(read_price_bars(spark, data_dir))
+    return merge_normalized_bars(raw, ["close"]).select("ticker", "date", "close")
+
+
 def daily_bars(merged: DataFrame) -> DataFrame:
     """The per-ticker daily series used by the indicators (no load columns)."""
     return merged.select("ticker", "date", *BAR_COLUMNS)
