@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaframe.llm.text_batches import slices
-from alphaframe.llm.token_cache import ChunkCache
+from alphaframe.llm.token_cache import ChunkCache, flatten
 
 #: Splits a text into words, each of which is encoded by itself.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -151,7 +151,7 @@ class BpeCodec:
 
     def __init__(self, vocabulary: str) -> None:
         self.automaton = BpeAutomaton(vocabulary)
-        self.cache = ChunkCache(self.automaton.encode_chunks)
+        self.cache = ChunkCache(lambda chunks: flatten(self.automaton.encode_chunks(chunks)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         special = self.automaton.special

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from alphaframe.llm.bpe import share_file
 from alphaframe.llm.storage import materialise, shuffle_width
 from alphaframe.llm.text_batches import slices
-from alphaframe.llm.token_cache import ChunkCache
+from alphaframe.llm.token_cache import ChunkCache, FlatIds, flatten
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 #: ASCII separators that Python takes for white space and tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Letters that stay as they are in any normal form, so a run of them is one word of the tokenizer.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-яЁё]"
 
 
 class WordTokenizer:
@@ -42,10 +44,32 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.cache = ChunkCache(self._encode)
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        """Ids of each chunk, encoded a few to a text and told apart by where they start."""
+    def _encode(self, chunks: list[str]) -> FlatIds:
+        """Ids of each chunk, encoded many to a text.
+
+        Chunks of plain letters are told apart by the tokens that end a word, others by
+        where their tokens start in the text.
+        """
+        plain = pc.match_substring_regex(pa.array(chunks, pa.string()), f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        words = [chunks[i] for i in np.flatnonzero(plain)]
+        flat, _, _ = flatten([found.ids for found in self.tokenizer.encode_batch_fast(
+            [" ".join(words[i:i + 256]) for i in range(0, len(words), 256)], add_special_tokens=False)])
+        ends = np.flatnonzero(self.ends_word[flat]) + 1
+        if len(ends) != len(words):  # a vocabulary that doesn't mark where words end
+            return flatten(self._encode_by_place(chunks))
+        others, other_starts, other_sizes = flatten(self._encode_by_place([chunks[i] for i in np.flatnonzero(~plain)]))
+        starts, sizes = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+        sizes[plain] = np.diff(ends, prepend=0)
+        starts[plain] = ends - sizes[plain]
+        starts[~plain], sizes[~plain] = len(flat) + other_starts, other_sizes
+        return np.concatenate([flat, others]), starts, sizes
+
+    def _encode_by_place(self, chunks: list[str]) -> list[list[int]]:
         groups = [chunks[i:i + 32] for i in range(0, len(chunks), 32)]
         ids = []
         for group, found in zip(groups, self.tokenizer.encode_batch(
@@ -58,8 +82,10 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         odd = {i for i, t in enumerate(texts) if not t.isprintable() and any(c in t for c in _SEPARATORS)}
-        plain = pc.utf8_split_whitespace(pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.string()))
-        ids = self.cache.ids(plain)
+        plain = pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.string())
+        # Marks at a word's end are tokens of their own; apart from it, words repeat more often.
+        apart = pc.replace_substring_regex(plain, rf"({_LETTER})([.,;:!?]+)(\s|$)", r"\1 \2\3")
+        ids = self.cache.ids(pc.utf8_split_whitespace(apart))
         for i in odd:
             ids[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
         return ids

@@ -9,17 +9,25 @@ import numpy as np
 import pyarrow as pa
 
 #: Chunks kept by one worker; the cache starts afresh beyond it.
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 300_000
+
+FlatIds = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def flatten(ids: list[list[int]]) -> FlatIds:
+    """Lists of ids as one array, where each list starts in it, and their lengths."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), np.cumsum(sizes) - sizes, sizes
 
 
 class ChunkCache:
     """Encodes texts that are split into chunks whose ids don't depend on each other.
 
-    ``encode`` turns a list of new chunks into their id lists; ids of known chunks are
-    gathered from one flat array.
+    ``encode`` turns a list of new chunks into one array of ids, with the place where each
+    chunk's ids start and their number; ids of known chunks are gathered from one flat array.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]],
+    def __init__(self, encode: Callable[[list[str]], FlatIds],
                  limit: int = CACHED_CHUNKS) -> None:
         self.encode, self.limit = encode, limit
         self._clear()
@@ -31,11 +39,9 @@ class ChunkCache:
         self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, chunks: list[str]) -> None:
-        found = self.encode(chunks)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        flat, starts, sizes = self.encode(chunks)
         self.index.update(zip(chunks, range(len(self.index), len(self.index) + len(chunks))))
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.starts = np.concatenate([self.starts, len(self.flat) + starts])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.flat = np.concatenate([self.flat, flat])
 
