@@ -71,7 +71,7 @@ def classification_report(scored: DataFrame, label: str = "target_class",
         _safe(F.sum(F.col("precision") * F.col("support")), total).alias("wp"),
         _safe(F.sum(F.col("recall") * F.col("support")), total).alias("wr"),
         _safe(F.sum(F.col("f1") * F.col("support")), total).alias("wf"),
-        total.alias("n"))
+        F.coalesce(total, F.lit(0)).alias("n"))
     avg_rows = averages.select(F.inline(F.array(
         F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"),
                  F.col("mr").alias("recall"), F.col("mf").alias("f1"), F.col("n").alias("support")),

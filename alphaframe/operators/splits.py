@@ -53,7 +53,12 @@ def fold_of(position: F.Column, n_rows: F.Column, n_splits: int = 5) -> F.Column
 
 
 def time_series_folds(train: DataFrame, n_splits: int = 5) -> DataFrame:
-    """Training rows with ``position`` and ``fold`` (0 = only ever trained on)."""
+    """Training rows with ``position`` and ``fold`` (0 = only ever trained on).
+
+    Fewer than ``n_splits`` + 1 rows are an error, and so are none at all.
+    """
+    if train.isEmpty():
+        raise ValueError(f"time-series folds need at least {n_splits + 1} training rows")
     pos = chronological_positions(train)
     return pos.withColumn("fold", fold_of(F.col("position"), F.col("n_rows"), n_splits)).drop("n_rows")
 
