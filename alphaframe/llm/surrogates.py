@@ -4,7 +4,7 @@ Detected values are mail addresses, phone numbers, IP addresses, card numbers, s
 names after a form of address. A surrogate is drawn from a keyed digest of the value, so one
 value has one surrogate in all documents. All distinct values are checked against each
 other: where two would get the same surrogate, or one that is itself a value in the texts,
-all but one draw again.
+all but one draw again, with more letters each time, so that there are always enough.
 """
 
 from __future__ import annotations
@@ -50,12 +50,14 @@ def _redraw(value: Column, digest: Column, digits_from: int | Column = 0) -> Col
     return F.array_join(F.transform(F.split(value, ""), char), "")
 
 
-def _name_part(word: Column, digest: Column, she: Column) -> Column:
-    """An invented name in the script of ``word`` with an ending that fits the gender."""
+def _name_part(word: Column, digest: Column, she: Column, draw: Column) -> Column:
+    """An invented name in the script of ``word`` with an ending that fits the gender.
+
+    Each further ``draw`` has one more syllable, and so 16 times as many names."""
     cyrillic = word.rlike(r"^\p{IsCyrillic}")
-    syllables = F.when(cyrillic, F.lit("Ба Ве Го Да Ке Ли Мо На По Ре Са То Фи Ве Зо Ру")).otherwise(
+    syllables = F.when(cyrillic, F.lit("Ба Ве Го Да Ке Ли Мо На По Ре Са То Фи Ву Зо Ру")).otherwise(
         F.lit("Ba Ve Go Da Ke Li Mo Na Po Re Sa To Fi Wu Zo Ru"))
-    parts = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.element_at(
+    parts = F.transform(F.sequence(F.lit(1), draw + 4), lambda i: F.element_at(
         F.split(syllables, " "), (_number(digest, i, 16) + 1).cast("int")))
     ending = F.when(cyrillic, F.when(she, "ина").otherwise("ин")).otherwise(F.when(she, "na").otherwise("n"))
     return F.concat(F.initcap(F.lower(F.array_join(parts, ""))), ending)
@@ -70,17 +72,20 @@ def _units(value: Column) -> Column:
 
 
 def _surrogate(unit: Column, key: str, draw: Column) -> Column:
-    """The surrogate of one unit at its ``draw``-th attempt."""
+    """The surrogate of one unit at its ``draw``-th attempt.
+
+    Names and mail addresses get longer with each attempt, numbers only after many.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), unit, draw.cast("string")), 256)
     domain = F.substring_index(unit, "@", -1)
     host = _redraw(F.regexp_replace(domain, r"\.[^.]+$", ""), F.sha2(F.concat(F.lit(key), domain), 256))
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_number(digest, i, 254) + 1).cast("string"))
-    return (F.when(unit.contains("@"), F.concat(_redraw(F.substring_index(unit, "@", 1), digest), F.lit("@"), host,
+    return (F.when(unit.contains("@"), F.concat(_redraw(F.concat(F.substring_index(unit, "@", 1), F.repeat(F.lit("x"), draw)), digest), F.lit("@"), host,
                                                 F.regexp_extract(domain, r"\.[^.]+$", 0)))
-            .when(unit.rlike("^[fm] "), _name_part(F.substring(unit, 3, 1000), digest, unit.startswith("f ")))
+            .when(unit.rlike("^[fm] "), _name_part(F.substring(unit, 3, 1000), digest, unit.startswith("f "), draw))
             .when(unit.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array_join(octets, "."))
             .when(unit.rlike("^[0-9a-f]{32,64}$"), F.substring(F.concat(digest, F.reverse(digest)), F.lit(1), F.length(unit)))
-            .otherwise(_redraw(unit, digest, F.length(F.regexp_extract(unit, r"^\+\d{1,3}(?=[ .(-])", 0)))))
+            .otherwise(_redraw(F.concat(unit, F.repeat(F.lit("0"), draw - 8)), digest, F.length(F.regexp_extract(unit, r"^\+\d{1,3}(?=[ .(-])", 0)))))
 
 
 def draws(values: DataFrame, key: str) -> DataFrame:
