@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates of the same kind and format.
 
 Detected values are mail addresses, phone numbers, IP addresses, card numbers, secrets and
-names after a form of address. A surrogate is drawn from a keyed digest of the value, so one
+names after a form of address, with all other mentions of those names in the same text. A surrogate is drawn from a keyed digest of the value, so one
 value has one surrogate in all documents. All distinct values are checked against each
 other: where two would get the same surrogate, or one that is itself a value in the texts,
 all but one draw again, with more letters each time, so that there are always enough.
@@ -15,18 +15,38 @@ from pyspark.sql import functions as F
 from alphaframe.llm.storage import materialise
 
 _HE, _SHE = "Mr|Herr|Sr|Señor|Monsieur|Господин", "Mrs|Ms|Miss|Frau|Sra|Señora|Mme|Madame|Госпожа"
+#: Ranks between a form of address and a name; they are no part of the name.
+_RANK = (r"(?:Dr|Dra|Prof|Doktor|Doctor|Professor|Präsident(?:in)?|President[ae]?|Président|Minister|Speaker|Chairman)"
+         r"(?!\p{L})")
+_TITLE = rf"(?:{_HE}|{_SHE})\.? (?:{_RANK}\.? )*+"
+#: A word of a name, without the 's of a possessive.
+_WORD = r"\p{Lu}(?:\p{L}|['’](?=\p{Lu})|-(?=\p{L}))+"
+#: Endings of a name's cases and plurals, which stay.
+_ENDING = r"(?=(?:s|а|у|ым|е)?(?!\p{L}))"
+#: Phone numbers by the grouping of France, Germany and Spain, and any with a country code.
+_PHONES = "|".join([
+    r"(?!0123456789)(?:(?:\+|00)33[ .-]?(?:\(0\) ?)?|0)[1-9](?<gap>[ .-]?)\d{2}(?:\k<gap>\d{2}){3}",
+    r"(?:(?:\+|00)49[ .-]?(?:\(0\) ?)?\(?|\(?0)[1-9]\d{1,4}\)?(?: ?[/-] ?| )"
+    r"(?:\d{2}(?: \d{2}){2,3}|\d{3,4} \d{3,5}|\d{4,8})(?:-\d{1,4})?",
+    r"(?:\+|00)34[ .-]?[6-9](?:[ .-]?\d){8}",
+    r"[6-9]\d{2}(?:(?: \d{3}){2}|(?:-\d{3}){2}|(?: \d{2}){3})|9\d \d{3} \d{2} \d{2}",
+    r"\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\d))[1-9]\d{0,2}(?: ?\(\d{1,5}\))?(?:[ .-]?\d{2,5}){2,5}",
+])
 #: Kinds of values, tried in this order at each place.
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+             rf"|(?<![\p{{L}}\d+])(?<!\d[ .,/-])(?:{_PHONES})(?!\d)",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*\d)[0-9a-f]{32,64}(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{_HE}|{_SHE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<!\p{{L}}){_TITLE}(?!{_RANK}){_WORD}(?: {_WORD})?",
 }
 _ANY = "|".join(PATTERNS.values())
 #: What a text needs for any pattern to match.
 _HINT = rf"@|\d[\d.)( -]|[a-f\d]{{16}}|(?<!\p{{L}})(?:{_HE}|{_SHE})\.? \p{{Lu}}"
+#: What stays of a number: the country code, or the 0 before an area code.
+_PREFIX = r"^(?:(?:\+\d{1,3}|00\d\d)[ .-]?\(0\)|\+(?:\d{1,3}(?=[ .(-])|1|7|33|34|49)|00\d\d|\(?0)"
 #: Alphabets whose letters stand in for each other.
 _ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзиклмнопрстуфхцчшыэюя",
               "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
@@ -66,11 +86,23 @@ def _name_part(word: Column, digest: Column, she: Column, draw: Column) -> Colum
 def _units(value: Column) -> Column:
     """The parts of a value that get surrogates of their own: words of a name, or all of it."""
     is_name, she = value.rlike(rf"^(?:{_HE}|{_SHE})\.? "), value.rlike(rf"^(?:{_SHE})\.? ")
-    words = F.slice(F.split(value, " "), 2, 2)
+    words = F.split(F.regexp_replace(value, f"^{_TITLE}", ""), " ")
     return F.when(is_name, F.transform(words, lambda w: F.concat(F.when(she, "f ").otherwise("m "), w))).otherwise(
         F.array(value))
 
 
+def _names(values: Column) -> Column:
+    """The units of ``values`` that are words of a name, in order."""
+    return F.array_distinct(F.filter(F.flatten(F.transform(values, _units)), lambda u: u.rlike("^[fm] ")))
+
+
+def _all_mentions(names: Column) -> Column:
+    """A pattern for any value, and for the words of ``names`` without a form of address."""
+    # Backwards in order, a name comes before the shorter ones that it starts with.
+    words = F.sort_array(F.transform(names, lambda u: F.substring(u, 3, 1000)), asc=False)
+    return F.concat(F.lit(_ANY + r"|(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(f"){_ENDING}"))
+
+
 def _surrogate(unit: Column, key: str, draw: Column) -> Column:
     """The surrogate of one unit at its ``draw``-th attempt.
 
@@ -85,7 +117,7 @@ def _surrogate(unit: Column, key: str, draw: Column) -> Column:
             .when(unit.rlike("^[fm] "), _name_part(F.substring(unit, 3, 1000), digest, unit.startswith("f "), draw))
             .when(unit.rlike(r"^\d+\.\d+\.\d+\.\d+$"), F.array_join(octets, "."))
             .when(unit.rlike("^[0-9a-f]{32,64}$"), F.substring(F.concat(digest, F.reverse(digest)), F.lit(1), F.length(unit)))
-            .otherwise(_redraw(F.concat(unit, F.repeat(F.lit("0"), draw - 8)), digest, F.length(F.regexp_extract(unit, r"^\+\d{1,3}(?=[ .(-])", 0)))))
+            .otherwise(_redraw(F.concat(unit, F.repeat(F.lit("0"), draw - 8)), digest, F.length(F.regexp_extract(unit, _PREFIX, 0)))))
 
 
 def draws(values: DataFrame, key: str) -> DataFrame:
@@ -112,13 +144,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """``docs`` with personal data in ``text`` replaced, and n_replaced: how many values.
 
     Nulls stay null, and texts without personal data stay as they are. The same ``key`` gives
-    the same surrogates for the same texts. All rows and other columns are kept.
+    the same surrogates for the same texts. All rows and other columns are kept. A name without
+    a form of address has the surrogate of its first mention with one.
     """
     found = F.when(F.col(text).rlike(_HINT), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
     units = docs.select(F.explode(found).alias("value")).select(F.explode(_units(F.col("value"))).alias("unit"))
     again = draws(units, key)
-    hits = F.col("_hits")
-    marked = docs.withColumn("_hits", F.coalesce(found, F.array().cast("array<string>")))
+    hits, names = F.col("_hits"), F.col("_names")
+    marked = docs.withColumn("_hits", F.coalesce(found, F.array().cast("array<string>"))).withColumn("_names", _names(hits))
+    marked = marked.withColumn("_any", F.when(F.size(names) > 0, _all_mentions(names)).otherwise(F.lit(_ANY)))
+    marked = marked.withColumn("_hits", F.when(F.size(names) > 0, F.regexp_extract_all(
+        text, F.col("_any"), F.lit(0))).otherwise(hits))
     if not again.isEmpty():
         # Few units draw again; each document that holds one gets them as a map.
         keyed = materialise(docs.select(text).where(F.size(found) > 0).select(F.sha2(text, 256).alias("_digest"), F.explode(
@@ -130,13 +166,13 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         marked = marked.withColumn("_draws", F.lit(None).cast("map<string,int>"))
 
     def replaced(value: Column) -> Column:
-        new = F.transform(_units(value), lambda u: _surrogate(
+        mentioned = F.slice(F.filter(names, lambda u: F.substring(u, 3, 1000) == value), 1, 1)
+        new = F.transform(F.when(F.size(mentioned) > 0, mentioned).otherwise(_units(value)), lambda u: _surrogate(
             u, key, F.coalesce(F.element_at("_draws", u), F.lit(0))))
-        title = F.when(value.rlike(rf"^(?:{_HE}|{_SHE})\.? "), F.concat(F.substring_index(value, " ", 1), F.lit(" ")))
-        return F.concat(F.coalesce(title, F.lit("")), F.array_join(new, " "))
+        return F.concat(F.regexp_extract(value, f"^{_TITLE}", 0), F.array_join(new, " "))
 
-    gaps = F.split(text, _ANY, -1)
+    gaps = F.split(text, F.col("_any"), -1)
     joined = F.concat(F.array_join(F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda gap, value: F.concat(
         gap, replaced(value))), ""), F.element_at(gaps, -1))
     return marked.withColumn("n_replaced", F.size(hits)).withColumn(
-        text, F.when(F.size(hits) > 0, joined).otherwise(F.col(text))).drop("_hits", "_draws")
+        text, F.when(F.size(hits) > 0, joined).otherwise(F.col(text))).drop("_hits", "_names", "_any", "_draws")
