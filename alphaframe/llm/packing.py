@@ -29,6 +29,8 @@ from alphaframe.llm.text_batches import slices
 from alphaframe.llm.token_cache import ChunkCache, FlatIds, flatten
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
+#: Where a piece or a part of it lies; ``skip`` counts the ids of the piece before the part.
+_LAYOUT = ["piece", "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "skip"]
 #: ASCII separators that Python takes for white space and tokenizers don't.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Letters that stay as they are in any normal form, so a run of them is one word of the tokenizer.
@@ -201,8 +203,8 @@ def pack(pieces: DataFrame, window: int = 2048, bin_tokens: int = 8) -> DataFram
     """Assign every token to one place of one sequence.
 
     ``pieces`` are rows of :func:`token_pieces`, stored (they are read several times).
-    Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids_crc32 per piece;
-    pieces that are cut come as two rows. Pieces of a sequence lie without gaps from offset
+    Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids per piece;
+    pieces that are cut come as two rows, each with its part of the ids. Pieces of a sequence lie without gaps from offset
     0 and never exceed ``window``; lengths are rounded up to ``bin_tokens`` when planning,
     which bounds the padding of a full sequence to a few tokens per piece.
     """
@@ -210,7 +212,7 @@ def pack(pieces: DataFrame, window: int = 2048, bin_tokens: int = 8) -> DataFram
     # Numbering the pieces of a bin: in parts, as one length may hold most of the rows.
     keyed = materialise(pieces.select(
         "*", F.ceil(F.col("length") / bin_tokens).cast("int").alias("bin"),
-        F.crc32("ids").alias("ids_crc32"), F.monotonically_increasing_id().alias("piece")), "pieces")
+        F.monotonically_increasing_id().alias("piece")), "pieces")
     light = keyed.drop("ids").withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(parts)).cast("int"))
     by_part = Window.partitionBy("bin", "part").orderBy("piece")
     counts = light.groupBy("bin", "part").agg(F.count(F.lit(1)).alias("n")).toPandas()
@@ -238,15 +240,17 @@ def pack(pieces: DataFrame, window: int = 2048, bin_tokens: int = 8) -> DataFram
     placed = materialise(light.withColumn("row", F.row_number().over(by_part))
                          .withColumn("at", place("bin", "part", "row"))
                          .select("*", "at.sequence_id", "at.slot").drop("at", "row"), "placed")
-    result = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32"]
     in_order = Window.partitionBy("sequence_id").orderBy("slot")
-    whole = placed.where("sequence_id >= 0").withColumn(
-        "offset", F.sum("length").over(in_order) - F.col("length")).select(result)
-    return whole.unionByName(
-        _fill(placed.where("sequence_id < 0"), keyed, window, sequences).select(result))
+    whole = placed.where("sequence_id >= 0").withColumn("skip", F.lit(0).cast("long")).withColumn(
+        "offset", F.sum("length").over(in_order) - F.col("length")).select(_LAYOUT)
+    layout = whole.unionByName(_fill(placed.where("sequence_id < 0"), window, sequences))
+    # Only the layout is sorted and numbered; the ids, nearly all of the data, move once.
+    return layout.join(keyed.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
+        F.expr("substring(ids, cast(4 * skip + 1 as int), cast(4 * length as int))").alias("ids"))
 
 
-def _fill(rest: DataFrame, keyed: DataFrame, window: int, first: int) -> DataFrame:
+def _fill(rest: DataFrame, window: int, first: int) -> DataFrame:
     """Lay the rest of the pieces in a row, and cut them where a window ends."""
     sums = rest.groupBy("bin", "part").agg(F.sum("length").alias("n")).toPandas()
     sums = sums.sort_values(["bin", "part"])
@@ -259,14 +263,11 @@ def _fill(rest: DataFrame, keyed: DataFrame, window: int, first: int) -> DataFra
     room = F.lit(window) - F.col("at") % window
     cut = at.withColumn("room", room).drop("sequence_id").withColumn(
         "sequence_id", F.lit(first) + F.floor(F.col("at") / window)).withColumn("offset", F.col("at") % window)
-    whole = cut.where("length <= room")
-    halves = cut.where("length > room").drop("ids_crc32").join(keyed.select("piece", "ids"), "piece")
-    head = halves.withColumn("length", F.col("room")).withColumn(
-        "ids_crc32", F.crc32(F.expr("substring(ids, 1, 4 * room)")))
+    cut = cut.withColumn("skip", F.lit(0).cast("long"))
+    halves = cut.where("length > room")
     tail = halves.select(
-        "doc_id", (F.col("start") + F.col("room")).alias("start"),
+        "piece", "doc_id", (F.col("start") + F.col("room")).alias("start"),
         (F.col("length") - F.col("room")).alias("length"), "doc_tokens",
         (F.col("sequence_id") + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
-        F.crc32(F.expr("substring(ids, cast(4 * room + 1 as int), length(ids))")).alias("ids_crc32"))
-    names = tail.columns
-    return whole.select(names).unionByName(head.select(names)).unionByName(tail)
+        F.col("room").alias("skip"))
+    return cut.withColumn("length", F.least("length", "room")).select(_LAYOUT).unionByName(tail)

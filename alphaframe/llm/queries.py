@@ -36,9 +36,10 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens, one row per piece."""
+    """All documents packed into sequences of at most 2048 tokens: one row per piece, with a digest of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.pack(packing.token_pieces(docs, _tokenizer("word_bpe_49k.json")))
+    packed = packing.pack(packing.token_pieces(docs, _tokenizer("word_bpe_49k.json")))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import hashlib
 import math
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -74,7 +73,7 @@ def test_every_token_is_packed_once(spark):
     for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
         own = ids[p["doc_id"]]
         assert (p["start"], p["doc_tokens"]) == (starts[p["doc_id"]], len(own))
-        assert p["ids_crc32"] == zlib.crc32(np.array(own[p["start"]:p["start"] + p["length"]], "<u4").tobytes())
+        assert np.frombuffer(p["ids"], "<u4").tolist() == own[p["start"]:p["start"] + p["length"]]
         starts[p["doc_id"]] += p["length"]
     assert starts == {k: len(v) for k, v in ids.items()}
     for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
