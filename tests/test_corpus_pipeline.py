@@ -1,0 +1,36 @@
+"""Stages of the corpus pipeline on tables without languages and with odd ids. All texts are made up."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, t, None, "made up", len(t)) for i, t in rows], SCHEMA)
+
+
+def kept(found):
+    return sorted((r["doc_id"] or 0, r["text"]) for r in found.collect())
+
+
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    docs = documents(spark, [(1, "A text."), (2, "12 !?"), (3, "Привет")])
+    assert kept(corpus_pipeline.identify_language(spark, docs, "")) == [(1, "A text."), (3, "Привет")]
+
+
+def test_one_row_of_each_text_stays_where_ids_repeat(spark):
+    docs = documents(spark, [(1, "copy"), (1, "other"), (2, "copy"), (3, "twice"), (3, "twice"),
+                             (None, "no id"), (None, "no id"), (None, "copy")])
+    assert kept(corpus_pipeline.drop_copies(spark, docs, "")) == [(0, "no id"), (1, "other"), (2, "copy"), (3, "twice")]
+
+
+def test_near_copies_are_told_apart_where_ids_repeat(spark):
+    long = " ".join(f"word{i}" for i in range(200))
+    other = " ".join(f"term{i}" for i in range(200))
+    docs = documents(spark, [(1, long), (2, long + " end"), (2, "quite another text of few words"),
+                             (3, other), (3, other + " end"), (None, long + " stop")])
+    found = kept(corpus_pipeline.drop_near_copies(spark, docs, ""))
+    assert len(found) == 3 and found[:2] == [(1, long), (2, "quite another text of few words")]
+    assert found[2][0] == 3
