@@ -53,7 +53,8 @@ def call_depths(calls: DataFrame) -> DataFrame:
     return state.select("conv_id", "call_id", F.when(F.col("after").isNull(), F.col("depth")).alias("depth"))
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas,
+                    opening: DataFrame | None = None) -> DataFrame:
     """One message per call and result, in an order in which each result follows its call.
 
     ``calls`` has conv_id, call_id, after (the call whose result it builds on, or null), tool
@@ -65,6 +66,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
     result's is ``linked`` or ``no call``. Calls that wait for each other have no depth and
     ``waits for itself``. Of rows with one id the first by content counts, so repeated rows
     do no harm; rows without a conversation or call id are dropped, as nothing can link them.
+
+    ``opening`` has conv_id, role and content of messages before the first call. They come first
+    in their conversation, by role, with depth 0, no call id, the role as kind and status ``plain``.
     """
     keys = ["conv_id", "call_id"]
     calls = calls.select(*keys, F.struct("tool", "arguments", "after").alias("call")).dropna(subset=keys)
@@ -86,4 +90,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> D
         F.when(answered, F.struct(F.lit("result").alias("kind"),
                                   F.when(called, "linked").otherwise("no call").alias("status"),
                                   result_json.alias("message")))))
-    return both.select("conv_id", "depth", "call_id", F.inline(messages)).orderBy("conv_id", "depth", "call_id", "kind")
+    linked = both.select("conv_id", "depth", "call_id", F.inline(messages))
+    if opening is not None:
+        linked = linked.unionByName(opening.select(
+            "conv_id", F.lit(0).cast("long").alias("depth"), F.lit(None).cast("string").alias("call_id"),
+            F.col("role").alias("kind"), F.lit("plain").alias("status"),
+            F.to_json(F.struct(F.coalesce("content", F.lit("")).alias("content"), F.col("role").alias("type"))).alias("message")))
+    return linked.orderBy("conv_id", F.col("call_id").isNotNull(), "depth", "call_id", "kind")
