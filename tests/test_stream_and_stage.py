@@ -149,3 +149,13 @@ def test_stack_tolerates_short_and_empty_lines(spark):
                   .collect(), key=lambda r: r["date"])
     assert [(r["ticker"], str(r["date"]), r["close"], r["volume"]) for r in rows] == \
         [("ABC", "2020-01-02", 1.5, 10), ("ABC", "2020-01-03", None, None)]
+
+
+def test_labelled_files_in_ticker_folders_are_stacked(spark, tmp_path):
+    rows = [("ABC", "2024-01-02", 1.5), ("B_R:K+1 %", "2024-01-03", 2.5), ("007", "2024-01-03", 3.5)]
+    labelled = spark.createDataFrame(rows, "ticker string, date string, close double").selectExpr(
+        "ticker", "cast(date as date) as date", "close")
+    path = str(tmp_path / "labelled")
+    stage.write_labelled_csv_by_ticker(labelled, path)
+    found = stage.stack_labelled_csv(spark, path).select("ticker", "date", "close").collect()
+    assert sorted((r["ticker"], str(r["date"]), r["close"]) for r in found) == sorted(rows)
