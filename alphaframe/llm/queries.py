@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaframe.llm import (bpe, embeddings, exact_dedup, language, licenses, ngram_join, packing, suffix_dedup,
-                            surrogates)
+from alphaframe.llm import (bpe, embeddings, exact_dedup, language, language_model, licenses, ngram_join, packing,
+                            suffix_dedup, surrogates)
 from alphaframe.llm.storage import shuffle_width
 from alphaframe.session import shared_dir
 from alphaframe.sources.tables import read_table
@@ -77,3 +77,11 @@ def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "surrogates")
     """Every document's text with personal data replaced by keyed surrogates."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is to language models that learn from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    seventh = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    docs = docs.withColumn("held_out", F.coalesce(seventh, F.lit(True)))
+    return language_model.score(docs, language_model.fit(docs.where(~F.col("held_out"))), ["doc_id", "held_out"])
