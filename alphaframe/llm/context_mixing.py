@@ -50,13 +50,14 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(margin + margin.join(texts) + margin, np.uint8), ends - MARGIN - sizes + 1, sizes
 
 
-def context_hashes(data: np.ndarray) -> list[np.ndarray]:
-    """For each kind of context, a hash of what precedes each byte from :data:`MARGIN` on."""
-    n, found, packed = len(data) - MARGIN, [], np.zeros(len(data) - MARGIN, np.uint64)
-    for back in range(1, MARGIN + 1):
-        packed |= data[MARGIN - back:MARGIN - back + n].astype(np.uint64) << np.uint64(8 * (back - 1))
-        if back in ORDERS:
-            found.append((packed + np.uint64(back)) * _SPREAD)
+def context_hash(data: np.ndarray, context: int) -> np.ndarray:
+    """A hash of the context that precedes each byte from :data:`MARGIN` on."""
+    n = len(data) - MARGIN
+    if context < len(ORDERS):
+        packed = np.zeros(n, np.uint64)
+        for back in range(1, ORDERS[context] + 1):
+            packed |= data[MARGIN - back:MARGIN - back + n].astype(np.uint64) << np.uint64(8 * (back - 1))
+        return (packed + np.uint64(ORDERS[context])) * _SPREAD
     # The word so far: a difference of running sums, scaled back to where the word starts.
     powers = np.cumprod(np.full(n, _POWER))
     back = np.cumprod(np.full(n, np.uint64(pow(int(_POWER), -1, 1 << 64))))
@@ -64,8 +65,7 @@ def context_hashes(data: np.ndarray) -> list[np.ndarray]:
     upto = np.concatenate([[np.uint64(0)], np.cumsum((own.astype(np.uint64) + np.uint64(1)) * powers)[:-1]])
     outside = (own <= 0x40) | (own == END)
     start = np.maximum.accumulate(np.concatenate([[0], np.where(outside, np.arange(1, n + 1), 0)[:-1]]))
-    found.append((upto - upto[start]) * back[start] * _SPREAD)
-    return found
+    return (upto - upto[start]) * back[start] * _SPREAD
 
 
 def _rows(hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,42 +77,36 @@ def _rows(hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return upper.astype(np.int64), lower.astype(np.int64)
 
 
-def _blocks(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-            ) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray]]]:
-    """:func:`joined` texts in blocks that fit a processor's cache: where, their bytes, context hashes.
+def _blocks(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """:func:`joined` texts in blocks that fit a processor's cache: where, and the bytes with their margin.
 
     A text is cut at multiples of :data:`BLOCK` alone, so its contexts don't depend on other texts.
     """
-    first = 0
+    first, cuts = 0, [0]
     for start, size in zip((starts - MARGIN).tolist(), sizes.tolist()):
         if start > first and start + size - first > BLOCK:
-            yield _block(data, first, start)
             first = start
+            cuts.append(first)
         while start + size - first > BLOCK:
-            yield _block(data, first, first + BLOCK)
             first += BLOCK
-    if first < len(data) - MARGIN:
-        yield _block(data, first, len(data) - MARGIN)
-
-
-def _block(data: np.ndarray, start: int, end: int) -> tuple[slice, np.ndarray, list[np.ndarray]]:
-    return slice(start, end), data[start + MARGIN:end + MARGIN], context_hashes(data[start:end + MARGIN])
+            cuts.append(first)
+    for start, end in zip(cuts, [*cuts[1:], len(data) - MARGIN]):
+        yield slice(start, end), data[start:end + MARGIN]
 
 
-def count(texts: list[bytes], counts: np.ndarray) -> None:
-    """Add the half-bytes of ``texts`` to ``counts`` (context, row * 16 + half-byte)."""
+def count(texts: list[bytes], counts: np.ndarray, context: int) -> None:
+    """Add the half-bytes of ``texts`` after one context to ``counts`` (row * 16 + half-byte)."""
     data, starts, sizes = joined(texts)
     scored = np.zeros(len(data) - MARGIN, bool)
     for start, size in zip((starts - MARGIN).tolist(), sizes.tolist()):
         scored[start:start + size] = True
     one = counts.dtype.type(1)
-    for where, own, contexts in _blocks(data, starts, sizes):
+    for where, part in _blocks(data, starts, sizes):
         kept = scored[where]
-        own = own[kept]
-        for k, hashes in enumerate(contexts):
-            upper, lower = _rows(hashes[kept], own)
-            np.add.at(counts[k], upper * 16 + (own >> 4), one)
-            np.add.at(counts[k], lower * 16 + (own & 15), one)
+        own = part[MARGIN:][kept]
+        upper, lower = _rows(context_hash(part, context)[kept], own)
+        np.add.at(counts, upper * 16 + (own >> 4), one)
+        np.add.at(counts, lower * 16 + (own & 15), one)
 
 
 def odds(counts: np.ndarray, prior: float = 0.4) -> np.ndarray:
@@ -132,8 +126,8 @@ def odds(counts: np.ndarray, prior: float = 0.4) -> np.ndarray:
 
 
 def empty_counts() -> np.ndarray:
-    """Counts of all contexts before any text."""
-    return np.zeros((CONTEXTS, 16 << ROW_BITS), np.int32)
+    """Counts of one context before any text."""
+    return np.zeros(16 << ROW_BITS, np.int32)
 
 
 def bits(texts: list[bytes], table: np.ndarray, stretch: int = 2048, rate: float = 0.02,
@@ -145,10 +139,10 @@ def bits(texts: list[bytes], table: np.ndarray, stretch: int = 2048, rate: float
     data, starts, sizes = joined(texts)
     own = data[MARGIN:]
     seen, gate = np.zeros((len(own), CONTEXTS, 8), np.int8), np.zeros((len(own), 2), np.int64)
-    for where, part, contexts in _blocks(data, starts, sizes):
-        halves = [[nodes[half] for nodes in _NODES] for half in (part >> 4, part & 15)]
-        for k, hashes in enumerate(contexts):
-            for half, row in enumerate(_rows(hashes, part)):
+    for where, part in _blocks(data, starts, sizes):
+        halves = [[nodes[half] for nodes in _NODES] for half in (own[where] >> 4, own[where] & 15)]
+        for k in range(CONTEXTS):
+            for half, row in enumerate(_rows(context_hash(part, k), own[where])):
                 row *= 16
                 for j, node in enumerate(halves[half]):
                     seen[where, k, 4 * half + j] = np.take(table[k], row + node)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,20 +56,20 @@ def _bytes(texts: pa.Array) -> list[bytes]:
     return [(t or "").encode().translate(_FOLD) for t in texts.to_pylist()]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task's texts, part by part, in the fewest bytes that hold them."""
-    counts = context_mixing.empty_counts()
+def _count(context: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of one context in one task's texts, part by part, in the fewest bytes that hold them."""
+    cells = context_mixing.empty_counts()
     for batch in batches:
         texts = _bytes(batch.column(0))
         for a, b in slices(texts):
-            context_mixing.count(texts[a:b], counts)
-    cells = counts.reshape(-1)
-    for part in range(len(cells) // PART_CELLS):
+            context_mixing.count(texts[a:b], cells, context)
+    parts = len(cells) // PART_CELLS
+    for part in range(parts):
         own = cells[part * PART_CELLS:(part + 1) * PART_CELLS]
         if own.any():
             small = own.astype(np.min_scalar_type(int(own.max())))
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([small.tobytes()], pa.binary())],
-                                             names=["part", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array([context * parts + part], pa.int32()),
+                                              pa.array([small.tobytes()], pa.binary())], names=["part", "cells"])
 
 
 def _part_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +91,11 @@ def fit(docs: DataFrame, text: str = "text") -> LanguageModel:
     tokens = (seen["tokens"] or 0) + size["texts"]
     frequent = words.where(F.col("count") >= FREQUENT * tokens).toPandas()
 
-    # A task's counts have a fixed size, so few large tasks write less than many small ones.
+    # A task's counts have a fixed size, so few large tasks write less than many small ones. Each
+    # counts after one context, to hold a single table.
     tasks = max(context.defaultParallelism, (size["bytes"] or 0) // TASK_BYTES)
-    parts = texts.coalesce(tasks).mapInArrow(_count, "part int, cells binary")
+    parts = reduce(DataFrame.unionAll, [texts.coalesce(tasks).mapInArrow(partial(_count, k), "part int, cells binary")
+                                        for k in range(context_mixing.CONTEXTS)])
     odds = np.zeros((context_mixing.CONTEXTS, 16 << context_mixing.ROW_BITS), np.int8)
     for row in parts.groupBy("part").applyInArrow(_part_odds, "part int, cells binary").toLocalIterator():
         odds.reshape(-1)[row["part"] * PART_CELLS:][:PART_CELLS] = np.frombuffer(row["cells"], np.int8)

@@ -48,9 +48,12 @@ def test_word_scores_match_counts_of_all_words(spark):
 
 
 def learned(texts):
-    counts = context_mixing.empty_counts()
-    context_mixing.count(texts, counts)
-    return np.stack([context_mixing.odds(c).reshape(-1) for c in counts])
+    table = []
+    for context in range(context_mixing.CONTEXTS):
+        counts = context_mixing.empty_counts()
+        context_mixing.count(texts, counts, context)
+        table.append(context_mixing.odds(counts).reshape(-1))
+    return np.stack(table)
 
 
 def test_a_text_costs_the_same_among_any_others():
