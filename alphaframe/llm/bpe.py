@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaframe.llm.text_batches import slices
+from alphaframe.llm.text_batches import text_slices
 from alphaframe.llm.token_cache import ChunkCache, flatten
 
 #: Splits a text into words, each of which is encoded by itself.
@@ -70,7 +70,6 @@ class BpeAutomaton:
             lengths.setdefault(token[:3], {1, 2}).add(len(token))
         self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, list[int]] = {}
 
     def _add_merge(self, rank: int, a: int, b: int, token: int) -> None:
         """Take arc ``b`` out after ``a``, and let ``token`` lead where ``b`` leads."""
@@ -130,16 +129,8 @@ class BpeAutomaton:
                 below -= at
         return [token for _, _, token in path]
 
-    def word_ids(self, word: str) -> list[int]:
-        ids = self.words.get(word)
-        if ids is None:
-            if len(self.words) > 300_000:
-                self.words.clear()
-            ids = self.words[word] = self.encode_word(word.encode())
-        return ids
-
     def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        return [[t for w in _WORD.findall(c) for t in self.word_ids(w)] for c in chunks]
+        return [[t for w in _WORD.findall(c) for t in self.encode_word(w.encode())] for c in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
         """The arcs' labels in a row."""
@@ -175,26 +166,30 @@ def _codec(name: str) -> BpeCodec:
         return BpeCodec(file.read())
 
 
-def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id",
-           text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, vocabulary_path: str, doc_id: str = "doc_id", text: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: doc_id, ids (binary, little-endian unsigned 32-bit).
 
     ``vocabulary_path`` is a byte-level BPE file of the tokenizers library. A null text
     counts as empty and has no ids. The rows are those of ``docs``, repeated ones too.
+    ``with_decoded`` adds the text that the ids stand for, decoded where they were encoded.
     """
     name = share_file(docs, vocabulary_path)
+    schema = "doc_id long, ids binary" + (", decoded string" if with_decoded else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in slices(texts):
-                ids = [x.astype("<u4").tobytes() for x in codec.encode(texts[a:b])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for at, texts in text_slices(batch.column("text")):
+                ids = codec.encode(texts)
+                columns = [batch.column("doc_id").slice(at, len(texts)),
+                           pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+                if with_decoded:
+                    columns.append(pa.array([codec.automaton.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][:len(columns)])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids binary")
+    return rows.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary_path: str, ids: str = "ids") -> DataFrame:

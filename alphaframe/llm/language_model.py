@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alphaframe.llm import context_mixing
 from alphaframe.llm.storage import materialise
-from alphaframe.llm.text_batches import slices
+from alphaframe.llm.text_batches import text_slices
 
 #: Texts are compared without regard to case of these letters.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,17 +52,16 @@ def folded_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, UPPER, LOWER), r"[\x20\x09-\x0D]+"), "")
 
 
-def _bytes(texts: pa.Array) -> list[bytes]:
-    return [(t or "").encode().translate(_FOLD) for t in texts.to_pylist()]
+def _folded(texts: list[str]) -> list[bytes]:
+    return [t.encode().translate(_FOLD) for t in texts]
 
 
 def _count(context: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of one context in one task's texts, part by part, in the fewest bytes that hold them."""
     cells = context_mixing.empty_counts()
     for batch in batches:
-        texts = _bytes(batch.column(0))
-        for a, b in slices(texts):
-            context_mixing.count(texts[a:b], cells, context)
+        for _, texts in text_slices(batch.column(0)):
+            context_mixing.count(_folded(texts), cells, context)
     parts = len(cells) // PART_CELLS
     for part in range(parts):
         own = cells[part * PART_CELLS:(part + 1) * PART_CELLS]
@@ -116,10 +115,10 @@ def score(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "t
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = frequent.value
         for batch in batches:
-            texts, rows = _bytes(batch), []
-            for a, b in slices(texts):
-                taken = context_mixing.bits(texts[a:b], odds.value)
-                for own, bits in zip(texts[a:b], taken.tolist()):
+            rows = []
+            for _, texts in text_slices(batch):
+                texts = _folded(texts)
+                for own, bits in zip(texts, context_mixing.bits(texts, odds.value).tolist()):
                     words = own.split()
                     found = [known[w] for w in words if w in known]
                     rows.append({"score": -bits * np.log10(2), "words": len(words), "found": len(found),

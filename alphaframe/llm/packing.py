@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from alphaframe.llm.bpe import share_file
 from alphaframe.llm.storage import materialise, shuffle_width
-from alphaframe.llm.text_batches import slices
+from alphaframe.llm.text_batches import text_slices
 from alphaframe.llm.token_cache import ChunkCache, FlatIds, flatten
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -113,10 +113,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
         tokenizer = _tokenizer(name)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in slices(texts):
+            for at, texts in text_slices(batch.column("text")):
                 rows = []
-                for key, ids in zip(doc_ids[a:b], tokenizer.encode(texts[a:b])):
+                for key, ids in zip(doc_ids[at:at + len(texts)], tokenizer.encode(texts)):
                     raw, n = np.append(ids, end_id).astype("<u4").tobytes(), len(ids) + 1
                     rows += [(key, s, min(window, n - s), n, raw[4 * s:4 * (s + window)])
                              for s in range(0, n, window)]

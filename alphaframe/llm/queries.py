@@ -44,8 +44,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
-    path = _tokenizer("byte_bpe_50k.json")
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    coded = bpe.encode(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), with_decoded=True)
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
