@@ -99,13 +99,14 @@ def _tokenizer(name: str) -> WordTokenizer:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
-                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 doc_id: str = "doc_id", text: str = "text", keep_tokenizer: bool = True) -> DataFrame:
     """Token ids of every whole text, ``end_id`` after each, cut at multiples of ``window``.
 
     One row per piece: doc_id, start (the document's ids before it), length, doc_tokens
     (ids of the document with ``end_id``) and ids (binary, little-endian unsigned 32-bit).
     A null or empty text has only ``end_id``. ``tokenizer_path`` is a tokenizers file whose
-    vocabulary drops white space.
+    vocabulary drops white space. Workers keep the tokenizer and the words it knows for their next
+    task, unless ``keep_tokenizer`` is false, which leaves their memory to other work.
     """
     name = share_file(docs, tokenizer_path)
 
@@ -123,6 +124,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_i
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        if not keep_tokenizer:
+            _tokenizer.cache_clear()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, PIECE_COLUMNS)
