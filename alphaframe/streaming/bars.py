@@ -5,27 +5,19 @@ each micro-batch is upserted with ``foreachBatch``:
 
 1. the batch is normalised and merged on its own (latest delivery per
    ticker and date);
-2. the stored merged rows of the tickers in the batch are read back (the
-   table is partitioned by ticker, so only those folders are read), merged
-   with the batch, materialised in the checkpoint folder and written back
-   with dynamic partition overwrite, replacing exactly those tickers;
+2. the stored merged rows of the tickers in the batch are read back, merged with the batch and
+   written as a new version of those tickers (see ``sources.versioned``);
 3. optionally the feature and label tables are recomputed for those tickers
    over their whole merged series (recursive averages reach every later row)
-   and their partitions replaced.
+   and replaced in the same way.
 
 Every step is a pure function of the stored table and the batch, and the merge
-is idempotent, so a batch replayed after a stop rewrites the same partitions
-with the same rows. Progress lives in the stream's checkpoint folder.
-
-A ticker whose feature or label rows all vanish gets one marker row with a
-NULL date in its partition, so its old rows are replaced; readers drop
-marker rows.
+is idempotent, so a batch replayed after a stop gives the same rows. A stop inside a write
+leaves the last version in place. Progress lives in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +26,7 @@ from alphaframe.functions.columns import utc_day
 from alphaframe.plans.features import feature_table, labelled_table
 from alphaframe.schema import BAR_COLUMNS, MERGED_BAR_COLUMNS, PRICE_BARS_SCHEMA, labelled_schema
 from alphaframe.sources.bars import merge_normalized_bars, normalize_price_bars
-from alphaframe.sources.stage import read_by_ticker
+from alphaframe.sources.versioned import read_tickers, replace_tickers
 
 MERGED_STORE_COLUMNS = ["ticker", "date", "source_ticker", *BAR_COLUMNS, "load_id", "loaded_at"]
 
@@ -58,33 +50,9 @@ def read_price_bar_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local:
-        return os.path.isdir(local) and any(n.startswith("ticker=") for n in os.listdir(local))
-    try:
-        spark.read.schema(merged_store_schema()).parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a ticker-partitioned table kept by the stream (marker rows dropped)."""
-    return read_by_ticker(spark, path, schema).where(F.col("date").isNotNull())
-
-
-def _with_markers(rows: DataFrame, tickers: DataFrame, schema: T.StructType) -> DataFrame:
-    # One NULL-dated row for each affected ticker that has no rows left.
-    missing = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti")
-    markers = missing.select("ticker", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                         for f in schema.fields if f.name != "ticker"])
-    return rows.select(*schema.fieldNames()).unionByName(markers.select(*schema.fieldNames()))
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (df.repartition("ticker").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(path))
+    """Current rows of a table kept by the stream."""
+    return read_tickers(spark, path, schema)
 
 
 class BarTableMaintainer:
@@ -101,23 +69,15 @@ class BarTableMaintainer:
         fresh = merge_normalized_bars(normalize_price_bars(batch)).select(*MERGED_STORE_COLUMNS)
         fresh = fresh.checkpoint(eager=True)
         tickers = fresh.select("ticker").distinct().checkpoint(eager=True)
-        if _exists(spark, self.merged_path):
-            stored = read_store(spark, self.merged_path, merged_store_schema())
-            stored = stored.join(F.broadcast(tickers), "ticker", "left_semi") \
-                if tickers.count() <= 100_000 else stored.join(tickers, "ticker", "left_semi")
-            combined = merge_normalized_bars(stored.unionByName(fresh)).select(*MERGED_STORE_COLUMNS)
-        else:
-            combined = fresh
-        # Materialise before overwriting the folders the rows were read from.
+        stored = read_tickers(spark, self.merged_path, merged_store_schema(), only=tickers)
+        combined = merge_normalized_bars(stored.unionByName(fresh)).select(*MERGED_STORE_COLUMNS)
         combined = combined.checkpoint(eager=True)
-        _write_partitions(combined, self.merged_path)
+        replace_tickers(combined, self.merged_path, tickers)
         bars = combined.select("ticker", "date", *BAR_COLUMNS)
         if self.features_path:
-            schema = T.StructType([f for f in labelled_schema().fields if f.name != "forward_return"])
-            _write_partitions(_with_markers(feature_table(bars), tickers, schema), self.features_path)
+            replace_tickers(feature_table(bars), self.features_path, tickers)
         if self.labels_path:
-            _write_partitions(_with_markers(labelled_table(bars), tickers, labelled_schema()),
-                              self.labels_path)
+            replace_tickers(labelled_table(bars), self.labels_path, tickers)
 
 
 def run_bar_stream(spark: SparkSession, source: DataFrame, checkpoint_path: str,
