@@ -79,3 +79,22 @@ def classification_report(scored: DataFrame, label: str = "target_class",
                  F.col("wr").alias("recall"), F.col("wf").alias("f1"), F.col("n").alias("support")))))
     out = rows.select("label", "precision", "recall", "f1", "support").unionByName(avg_rows)
     return out.select("label", "precision", "recall", "f1", F.col("support").cast("bigint"))
+
+
+def evaluation(scored: DataFrame, label: str = "target_class", prediction: str = "prediction") -> DataFrame:
+    """The classification report with its confusion counts and the accuracy beside it.
+
+    On the row of a class, ``predicted_0`` and ``predicted_1`` count its true rows by prediction;
+    on both averages they count all rows. No rows are evaluated to no rows.
+    """
+    counts = scored.groupBy(F.col(label).cast("string").alias("truth")).agg(
+        F.count_if(F.col(prediction) == 0).alias("p0"), F.count_if(F.col(prediction) == 1).alias("p1"),
+        F.count_if(F.col(prediction) == F.col(label)).alias("right"))
+    total = F.broadcast(counts.agg(F.sum("p0").alias("all0"), F.sum("p1").alias("all1"), F.sum("right").alias("hits")))
+    average = F.col("label").endswith("avg")
+    rows = classification_report(scored, label, prediction).join(
+        F.broadcast(counts), F.col("label") == F.col("truth"), "left").join(total, F.col("all0").isNotNull())
+    pick = lambda whole, own: F.when(average, F.col(whole)).otherwise(F.coalesce(own, F.lit(0))).cast("bigint")
+    return rows.select("label", "precision", "recall", "f1", "support", pick("all0", "p0").alias("predicted_0"),
+                       pick("all1", "p1").alias("predicted_1"),
+                       (F.col("hits") / (F.col("all0") + F.col("all1"))).alias("accuracy"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaframe.operators import approx, indicators as ind, quality, selection, splits
+from alphaframe.operators import approx, indicators as ind, model as mdl, quality, selection, splits
 from alphaframe.operators.metrics import accuracy as accuracy_of
 from alphaframe.operators.metrics import classification_report as report_of
 from alphaframe.operators.metrics import confusion_matrix as confusion_of
@@ -25,10 +25,11 @@ from alphaframe.operators.universe import (
     universe_members,
 )
 from alphaframe.plans import panel as pn
-from alphaframe.plans import training
+from alphaframe.plans import runs, training
 from alphaframe.plans.features import feature_table, labelled_table
 from alphaframe.plans.sizing import has_at_most
 from alphaframe.schema import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, MERGED_BAR_COLUMNS
+from alphaframe.session import scratch_path
 from alphaframe.sources import raw_csv
 from alphaframe.sources.bars import daily_bars, daily_closes, merged_bars, read_price_bars
 from alphaframe.sources.rates import merge_rate_quotes as merge_quotes
@@ -403,10 +404,24 @@ def _training_run(spark: SparkSession, data_dir: str) -> training.TrainingResult
     return training.run_training(spark, _model_panel(spark, data_dir))
 
 
+def _stored_run(spark: SparkSession, data_dir: str) -> str:
+    """Train once and store everything the run gave; returns the store's folder."""
+    store = scratch_path(spark, "training-runs")
+    runs.save_training(spark, store, _training_run(spark, data_dir))
+    return store
+
+
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random search over the grid, scored by mean accuracy on five expanding folds."""
-    inputs = training.prepare(_model_panel(spark, data_dir))
-    return training.tuned_search(spark, inputs).summary.select(
+    """Seeded random search over the grid, scored by mean accuracy on five expanding folds.
+
+    The accuracy of every setting on every fold is stored, with the best setting's model refitted
+    on all training rows.
+    """
+    inputs, store = training.prepare(_model_panel(spark, data_dir)), scratch_path(spark, "searches")
+    search = training.tuned_search(spark, inputs)
+    refitted = runs.StoredModel(inputs.features, mdl.fit(inputs.train, search.best))
+    run_id = runs.save_search(spark, store, search, refitted)
+    return runs.read_run(spark, store, "search", run_id).select(
         "candidate", "n_estimators", "max_depth", "learning_rate", "subsample",
         "colsample_bytree", "mean_accuracy", "best")
 
@@ -427,8 +442,23 @@ def predict_outperformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: selection, tuned search, top-feature refit, hold-out predictions."""
-    return _training_run(spark, data_dir).predictions.select("ticker", "date", "target_class", "prediction")
+    """End to end: selection, tuned search, top-feature refit, hold-out predictions and metrics.
+
+    The whole run is stored; its predictions are read back from there.
+    """
+    return runs.read_run(spark, _stored_run(spark, data_dir), "predictions").select(
+        "ticker", "date", "target_class", "prediction")
+
+
+def tuned_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report, confusion counts and accuracy of the final model on hold-out rows."""
+    return runs.read_run(spark, _stored_run(spark, data_dir), "evaluation")
+
+
+def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stocks are expected to beat the risk-free return next, by the stored final model."""
+    model = runs.read_model(spark, _stored_run(spark, data_dir))
+    return runs.score_latest(feature_rows(spark, data_dir), pn.rates_from_dir(spark, data_dir), model)
 
 
 def universe_training_job(spark: SparkSession, data_dir: str) -> DataFrame:

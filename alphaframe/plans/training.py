@@ -59,6 +59,8 @@ class TrainingResult:
     confusion: DataFrame
     report: DataFrame
     accuracy: DataFrame
+    final_model: mdl.BoostedTrees
+    final_features: list[str]
     extras: dict = field(default_factory=dict)
 
 
@@ -130,12 +132,12 @@ def run_training(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEF
     importance = mdl.feature_importance(spark, best_model, inputs.features)
     top = mdl.top_features(importance, top_k)
     top_names = [r["feature"] for r in top.orderBy("rank").collect()]
-    _, scored = refit_and_score(inputs, search.best, top_names, seed)
+    final, scored = refit_and_score(inputs, search.best, top_names, seed)
     scored = pn.materialize(scored)
     return TrainingResult(
         selected=inputs.selected, search=search, importance=importance.select("feature", "importance"),
         top=top, predictions=scored, confusion=confusion_matrix(scored),
-        report=classification_report(scored), accuracy=accuracy(scored),
+        report=classification_report(scored), accuracy=accuracy(scored), final_model=final, final_features=top_names,
         extras={"n_train": inputs.n_train})
 
 
