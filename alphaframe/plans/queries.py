@@ -284,29 +284,27 @@ def signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute pairwise correlations of the screened columns, strict upper triangle."""
-    panel = pn.panel_from_dir(spark, data_dir).cache()
-    screen = selection.signal_screen(selection.target_correlation(panel))
-    return selection.correlation_matrix(panel, selection.screened_names(screen))
+    return selection.screen_and_matrix(pn.panel_from_dir(spark, data_dir))[1]
 
 
 def collinearity_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened feature, whether the collinearity prune keeps it, and the
     earlier feature that removes it."""
-    panel = pn.panel_from_dir(spark, data_dir).cache()
+    panel = pn.panel_from_dir(spark, data_dir)
     screen, matrix, _ = selection.selection_for_panel(panel)
     return selection.prune_report(screen, matrix)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened features left after the collinearity prune and the exclusions, in order."""
-    panel = pn.panel_from_dir(spark, data_dir).cache()
+    panel = pn.panel_from_dir(spark, data_dir)
     _, _, selected = selection.selection_for_panel(panel)
     return selected
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input rows: the selected feature values as an ordered array, label and sample."""
-    panel = pn.panel_from_dir(spark, data_dir).cache()
+    panel = pn.panel_from_dir(spark, data_dir)
     _, _, selected = selection.selection_for_panel(panel)
     names = selection.selected_names(selected)
     return panel.select("ticker", "date", pn.sample_column().alias("sample"),

@@ -211,3 +211,20 @@ def test_top_features_order_and_ties(spark):
     got = [r["feature"] for r in top_features(imp, 3).orderBy("rank").collect()]
     # Descending importance; on equal importance the later feature first.
     assert got == ["f4", "f2", "f3"]
+
+
+def test_one_scan_gives_the_correlations_of_every_pair(spark):
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(500, 6)) + [0, 5, 1e6, 0, 0, 0]
+    x[:, 3] = x[:, 1] * 2 + x[:, 3] * 0.1
+    x[:, 5] = 0.1  # doesn't vary
+    x[draw.random((500, 6)) < 0.1] = np.nan
+    df = spark.createDataFrame([tuple(None if np.isnan(v) and i % 2 else float(v) for v in r) for i, r in enumerate(x)],
+                               ", ".join(f"f{i} double" for i in range(6))).repartition(7)
+    found = {(r["a"], r["b"]): r["corr"] for r in selection.correlations(df, df.columns).collect()}
+    assert len(found) == 15
+    for (a, b), corr in found.items():
+        own = x[:, [int(a[1]), int(b[1])]]
+        own = own[~np.isnan(own).any(1)]
+        assert corr is None if "f5" in (a, b) else corr == pytest.approx(np.corrcoef(own.T)[0, 1], abs=1e-9)
+    assert all(r["corr"] is None for r in selection.correlations(df.limit(0), df.columns).collect())
