@@ -21,6 +21,10 @@ SIGNAL_THRESHOLD = 0.05
 COLLINEAR_THRESHOLD = 0.9
 
 
+class NoFeatures(ValueError):
+    """No candidate is left to train on."""
+
+
 def _as_double(c: str) -> Column:
     return F.col(c).cast("double")
 
@@ -188,7 +192,7 @@ def select_features(screen: DataFrame, matrix: DataFrame,
     kept = prune_collinear(screen, matrix, threshold).where(~F.col("feature").isin(list(excluded)))
     rows = kept.select("feature", "position").orderBy("position").collect()
     if not rows:
-        raise ValueError("feature selection is empty: no candidate passed the correlation "
+        raise NoFeatures("feature selection is empty: no candidate passed the correlation "
                          "screen and the collinearity prune")
     data = [(r["feature"], int(r["position"]), i + 1) for i, r in enumerate(rows)]
     return screen.sparkSession.createDataFrame(data, "feature string, position int, rank int")

@@ -461,10 +461,12 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study universe: selection, tuned search and hold-out evaluation on
-    its own tickers, window and split date; one report row per study."""
-    return training.universe_training(spark, pn.labelled_from_dir(spark, data_dir),
-                                      pn.rates_from_dir(spark, data_dir),
-                                      read_universes(spark, data_dir))
+    its own tickers, window and split date; one report row per study. Each study's
+    search scores, importances, predictions and metrics are stored as a run of its own."""
+    store = scratch_path(spark, "study-runs")
+    return training.universe_training(
+        spark, pn.labelled_from_dir(spark, data_dir), pn.rates_from_dir(spark, data_dir), read_universes(spark, data_dir),
+        keep=lambda universe_id, result: runs.save_training(spark, f"{store}/universe-{universe_id}", result))
 
 
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ hold-out rows; there is no gap between train and hold-out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from alphaframe.operators import model as mdl
 from alphaframe.operators import selection, splits
 from alphaframe.operators.metrics import accuracy, classification_report, confusion_matrix
+from alphaframe.operators.universe import rows_in_universes, universe_members
 from alphaframe.plans import panel as pn
+from alphaframe.plans.sizing import broadcast_if_small
 
 # Studies trained at once by the per-study run.
 STUDY_PARALLELISM = 4
@@ -179,63 +181,84 @@ def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTIN
 # Share of a study's window that trains when the study sets no split date.
 DEFAULT_TRAIN_SHARE = 0.8
 
+# The smallest number of training rows that fills five folds.
+LEAST_TRAIN_ROWS = 6
+
 _UNIVERSE_REPORT_SCHEMA = (
-    "universe_id bigint, name string, start_date date, end_date date, split_date date, "
-    "status string, train_rows bigint, test_rows bigint, selected_features array<string>, "
-    "top_features array<string>, n_estimators int, max_depth int, learning_rate double, "
-    "subsample double, colsample_bytree double, cv_accuracy double, holdout_accuracy double")
+    "universe_id bigint, status string, split_date date, train_rows bigint, test_rows bigint, "
+    "selected_features array<string>, top_features array<string>, n_estimators int, max_depth int, "
+    "learning_rate double, subsample double, colsample_bytree double, fold_accuracy array<double>, "
+    "test_accuracy double")
 
 
 def study_split_date(start, end, split):
     """The study's own split date; without one, the date ``DEFAULT_TRAIN_SHARE``
-    of the way through its calendar window."""
+    of the way through its calendar window, rounded down to a day."""
     if split is not None:
         return split
     return start + (end - start) * DEFAULT_TRAIN_SHARE
 
 
+def study_panels(labelled: DataFrame, rates: DataFrame, universes: DataFrame) -> DataFrame:
+    """The modelling panels of all studies in one table, tagged with ``universe_id``.
+
+    A study's panel holds its tickers' labelled rows in its window, without its latest date and
+    dates that have no rate.
+    """
+    tagged = pn.materialize(rows_in_universes(labelled, universe_members(universes)))
+    last = tagged.groupBy("universe_id").agg(F.max("date").alias("last_date"))
+    rated = tagged.join(broadcast_if_small(rates.select("date", "rfr_21d"), pn.MAX_BROADCAST_DATES), "date")
+    rows = rated.join(last, "universe_id").where(F.col("date") < F.col("last_date")).drop("last_date")
+    return rows.withColumn("target_class", (F.col("forward_return") > F.col("rfr_21d")).cast("int"))
+
+
 def universe_training(spark: SparkSession, labelled: DataFrame, rates: DataFrame,
                       universes: DataFrame, n_iter: int = mdl.SEARCH_DRAWS,
                       n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED,
-                      parallelism: int = STUDY_PARALLELISM) -> DataFrame:
+                      parallelism: int = STUDY_PARALLELISM,
+                      keep: Callable[[int, TrainingResult], object] | None = None) -> DataFrame:
     """The full training run once per study universe, on its tickers inside its
     window and with its own split date; one report row per study.
 
-    The universe rows of every study are cut from the labelled table in one
-    join and written once, so each study's run reads only its own slice. A
-    study whose rows cannot be trained (no feature passes the screen, a class
-    missing from its training rows, too few rows for the folds) gets a report
-    row whose status says why, and the other studies go on.
+    The panels of all studies are written once, and counted in one pass. A study that can't be
+    trained is reported with the first status that holds: ``too_few_rows`` to fill the folds,
+    ``missing_class`` in its training rows, or ``no_features`` selected. Any other error fails
+    the job. ``keep`` gets each finished study's id and whole result, for example to store it.
     """
-    from alphaframe.operators.universe import rows_in_universes, universe_members
-
-    members = universe_members(universes)
-    tagged = pn.materialize(rows_in_universes(labelled, members))
-    studies = universes.select("universe_id", "name", "start_date", "end_date", "split_date") \
-        .orderBy("universe_id").collect()
-
-    def run(study):
-        split = study_split_date(study["start_date"], study["end_date"], study["split_date"])
-        base = {"universe_id": study["universe_id"], "name": study["name"],
-                "start_date": study["start_date"], "end_date": study["end_date"], "split_date": split}
-        own = tagged.where(F.col("universe_id") == study["universe_id"]).drop("universe_id")
+    panels = pn.materialize(study_panels(labelled, rates, universes))
+    studies = universes.select("universe_id", "start_date", "end_date", "split_date").orderBy("universe_id").collect()
+    splits_of = {s["universe_id"]: study_split_date(s["start_date"], s["end_date"], s["split_date"]) for s in studies}
+    if not studies:
+        return spark.createDataFrame([], _UNIVERSE_REPORT_SCHEMA)
+    split_dates = spark.createDataFrame(list(splits_of.items()), "universe_id bigint, split date")
+    is_train = F.col("date") < F.col("split")
+    counts = {r["universe_id"]: r for r in panels.join(split_dates, "universe_id").groupBy("universe_id").agg(
+        F.count_if(is_train).alias("train"), F.count_if(~is_train).alias("test"),
+        F.count_if(is_train & (F.col("target_class") == 1)).alias("positives")).collect()}
+
+    def run(universe_id: int) -> dict:
+        split, found = splits_of[universe_id], counts.get(universe_id)
+        train, test, positives = (found["train"], found["test"], found["positives"]) if found else (0, 0, 0)
+        base = {"universe_id": universe_id, "split_date": split, "train_rows": train, "test_rows": test}
+        if train < LEAST_TRAIN_ROWS:
+            return {**base, "status": "too_few_rows"}
+        if positives in (0, train):
+            return {**base, "status": "missing_class"}
+        panel = panels.where(F.col("universe_id") == universe_id).drop("universe_id")
         try:
-            panel = pn.modelling_panel(own, rates)
             result = run_training(spark, panel, split.isoformat(), n_iter, n_splits, top_k, seed)
-        except ValueError as err:  # the study's rows can't be trained on; see docstring
-            return {**base, "status": f"failed: {err}"}
-        best = result.search.summary.where("best").first()
-        acc = result.accuracy.first()
-        return {**base, "status": "ok",
-                "train_rows": result.extras.get("n_train"),
-                "test_rows": int(acc["rows"]),
-                "selected_features": [r["feature"] for r in result.selected.orderBy("rank").collect()],
-                "top_features": [r["feature"] for r in result.top.orderBy("rank").collect()],
-                "n_estimators": best["n_estimators"], "max_depth": best["max_depth"],
-                "learning_rate": best["learning_rate"], "subsample": best["subsample"],
-                "colsample_bytree": best["colsample_bytree"],
-                "cv_accuracy": float(best["mean_accuracy"]), "holdout_accuracy": acc["accuracy"]}
+        except selection.NoFeatures:
+            return {**base, "status": "no_features"}
+        if keep:
+            keep(universe_id, result)
+        best = result.search.best
+        own = sorted((r["fold"], r["accuracy"]) for r in result.search.fold_scores
+                     if all(r[f.name] == getattr(best, f.name) for f in fields(best)))
+        return {**base, **asdict(best), "status": "ok", "top_features": result.final_features,
+                "selected_features": selection.selected_names(result.selected),
+                "fold_accuracy": [accuracy_of_fold for _, accuracy_of_fold in own],
+                "test_accuracy": result.accuracy.first()["accuracy"]}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        reports = list(pool.map(run, studies))
+        reports = list(pool.map(run, splits_of))
     return spark.createDataFrame(reports, _UNIVERSE_REPORT_SCHEMA)
