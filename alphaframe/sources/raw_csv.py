@@ -103,17 +103,21 @@ def land_raw_bar_files(lines: DataFrame) -> DataFrame:
     Only good lines of files with a valid header count; when a file repeats
     a date the line with the lowest line number wins.
     """
-    good = classify_raw_lines(lines).where(F.col("status") == "good")
+    return bars_of(classify_raw_lines(lines))
+
+
+def bars_of(classified: DataFrame) -> DataFrame:
+    """The bars among lines that :func:`classify_raw_lines` has parsed."""
+    good = classified.where(F.col("status") == "good")
     first = F.min(F.struct("file_name", "line_no", "close", "high", "low", "open", "volume"))
     per_date = good.groupBy("ticker", "date").agg(first.alias("w"))
     return per_date.select("ticker", "date", *[F.col(f"w.{c}").alias(c) for c in
                                                ["close", "high", "low", "open", "volume"]])
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantine_of(classified: DataFrame) -> DataFrame:
     """Lines that did not become bars: file name, line number, reason, text."""
-    cl = classify_raw_lines(lines)
-    return (cl.where(~F.col("status").isin("good", "header"))
+    return (classified.where(~F.col("status").isin("good", "header"))
             .select("file_name", "line_no", F.col("status").alias("reason"), F.col("text").alias("line")))
 
 
@@ -138,11 +142,3 @@ def raw_file_report(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("good_lines"), F.lit(0)).cast("bigint").alias("good_lines"),
         F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint").alias("quarantined"),
     )
-
-
-def write_landed_bars(lines: DataFrame, bars_path: str, quarantine_path: str) -> None:
-    """Write typed bars partitioned by ticker and the quarantined lines apart."""
-    bars = land_raw_bar_files(lines)
-    (bars.repartition("ticker").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(bars_path))
-    quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
