@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from alphaframe.functions.columns import utc_day
 from alphaframe.plans.features import feature_table, labelled_table
-from alphaframe.schema import BAR_COLUMNS, MERGED_BAR_COLUMNS, PRICE_BARS_SCHEMA, labelled_schema
+from alphaframe.schema import BAR_COLUMNS, PRICE_BARS_SCHEMA
 from alphaframe.sources.bars import merge_normalized_bars, normalize_price_bars
 from alphaframe.sources.versioned import read_tickers, replace_tickers
 
