@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaframe.llm.text_batches import slices
+from alphaframe.llm.text_batches import slices, text_slices
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
@@ -91,11 +90,11 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(names), BUCKETS), np.int64)
         for batch in batches:
-            frame = batch.to_pandas()
-            for lang, group in frame.groupby("lang")["text"]:
-                texts = group.tolist()
-                for a, b in slices(texts):
-                    codes, _ = _codes(texts[a:b])
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            for at, texts in text_slices(batch.column("text")):
+                own = langs[at:at + len(texts)]
+                for lang in set(own):
+                    codes, _ = _codes([texts[i] for i in np.flatnonzero(own == lang)])
                     for order in ORDERS:
                         total[names.index(lang)] += np.bincount(_buckets(codes, order), minlength=BUCKETS)
         where = np.nonzero(total)
@@ -143,10 +142,15 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found, share = predict(batch.tolist(), shared.value)
-            yield pd.DataFrame({"lang_pred": found, "score": share})
+            found, shares = [], [np.zeros(0)]
+            for _, texts in text_slices(batch):
+                languages, share = predict(texts, shared.value)
+                found += languages
+                shares.append(share)
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(shares))],
+                                             names=["lang_pred", "score"])
 
     return docs.withColumn("language", score(F.col(text)))

@@ -9,6 +9,8 @@ all but one draw again, with more letters each time, so that there are always en
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,24 @@ _ANY = "|".join(PATTERNS.values())
 _HINT = rf"@|\d[\d.)( -]|[a-f\d]{{16}}|(?<!\p{{L}})(?:{_HE}|{_SHE})\.? \p{{Lu}}"
 #: What stays of a number: the country code, or the 0 before an area code.
 _PREFIX = r"^(?:(?:\+\d{1,3}|00\d\d)[ .-]?\(0\)|\+(?:\d{1,3}(?=[ .(-])|1|7|33|34|49)|00\d\d|\(?0)"
-#: Alphabets whose letters stand in for each other.
-_ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзиклмнопрстуфхцчшыэюя",
-              "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
-_CLASSES = ["[a-zß-öø-ÿ]", "[A-ZÀ-ÖØ-Þ]", "[а-яё]", "[А-ЯЁ]", "[α-ωά-ώ]", "[Α-ΩΆ-Ώ]"]
+#: Scripts by a class of letters, each with the letters that stand in for each other.
+_ALPHABETS = {
+    r"[\p{IsLatin}&&\p{Lu}]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"\p{IsLatin}": "abcdefghijklmnopqrstuvwxyz",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшыэюя",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+    r"\p{IsArabic}": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsDevanagari}": "कखगघचछजझटठडढणतथदधनपफबभमयरलवशषसह", r"\p{IsThai}": "กขคงจฉชซญดตถทธนบปผพฟภมยรลวสหอ",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそたちつてとなにぬねのはひふへほまみむめもやゆよらりるれろわ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソタチツテトナニヌネノハヒフヘホマミムメモヤユヨラリルレロワ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하고노도로모보소오조초코토포호구누두루무부수우주추쿠투푸후",
+    r"\p{IsHan}": "安白春大东方高光国海和花华家江金开乐林龙美明南平青清仁山生石水天文西小新星雪阳玉云正中子",
+}
+#: Syllables of invented names, and their endings for women and men, by script.
+_SYLLABLES = {
+    r"^\p{IsCyrillic}": ("Ба Ве Го Да Ке Ли Мо На По Ре Са То Фи Ву Зо Ру", "ина", "ин"),
+    r"^\p{IsGreek}": ("Βα Γε Δο Ζα Θε Κι Λο Μα Νο Πε Ρα Σο Τι Φα Χο Ρυ", "νη", "νος"),
+    "": ("Ba Ve Go Da Ke Li Mo Na Po Re Sa To Fi Wu Zo Ru", "na", "n"),
+}
 
 
 def _number(digest: Column, at: Column, below: int) -> Column:
@@ -59,13 +75,19 @@ def _number(digest: Column, at: Column, below: int) -> Column:
 
 
 def _redraw(value: Column, digest: Column, digits_from: int | Column = 0) -> Column:
-    """``value`` with each letter and digit replaced by one of its script, case and kind."""
+    """``value`` with each letter and digit replaced by one of its script, case and kind.
+
+    Letters of a script that is not listed become Latin ones, so none stays.
+    """
     def char(c: Column, i: Column) -> Column:
-        new = F.when(c.rlike(r"\d"), F.when(i >= digits_from, _number(digest, i, 10).cast("string")).otherwise(c))
-        for letters, found in zip(_ALPHABETS, _CLASSES):
-            new = new.when(c.rlike(found), F.substring(
-                F.lit(letters), (_number(digest, i, len(letters)) + 1).cast("int"), F.lit(1)))
-        return new.otherwise(c)
+        def letter(letters: str) -> Column:
+            return F.substring(F.lit(letters), (_number(digest, i, len(letters)) + 1).cast("int"), F.lit(1))
+
+        new = F.when(c.rlike(r"\p{Nd}"), F.when(i >= digits_from, _number(digest, i, 10).cast("string")).otherwise(c))
+        new = new.when(~c.rlike(r"\p{L}"), c)
+        for found, letters in _ALPHABETS.items():
+            new = new.when(c.rlike(found), letter(letters))
+        return new.otherwise(letter(_ALPHABETS[r"\p{IsLatin}"]))
 
     return F.array_join(F.transform(F.split(value, ""), char), "")
 
@@ -74,12 +96,13 @@ def _name_part(word: Column, digest: Column, she: Column, draw: Column) -> Colum
     """An invented name in the script of ``word`` with an ending that fits the gender.
 
     Each further ``draw`` has one more syllable, and so 16 times as many names."""
-    cyrillic = word.rlike(r"^\p{IsCyrillic}")
-    syllables = F.when(cyrillic, F.lit("Ба Ве Го Да Ке Ли Мо На По Ре Са То Фи Ву Зо Ру")).otherwise(
-        F.lit("Ba Ve Go Da Ke Li Mo Na Po Re Sa To Fi Wu Zo Ru"))
+    def by_script(part: Callable[[str, str, str], Column]) -> Column:
+        return F.coalesce(*[F.when(word.rlike(script), part(*texts)) for script, texts in _SYLLABLES.items()])
+
+    syllables = F.split(by_script(lambda parts, _she, _he: F.lit(parts)), " ")
     parts = F.transform(F.sequence(F.lit(1), draw + 4), lambda i: F.element_at(
-        F.split(syllables, " "), (_number(digest, i, 16) + 1).cast("int")))
-    ending = F.when(cyrillic, F.when(she, "ина").otherwise("ин")).otherwise(F.when(she, "na").otherwise("n"))
+        syllables, (_number(digest, i, 16) + 1).cast("int")))
+    ending = by_script(lambda _parts, hers, his: F.when(she, hers).otherwise(his))
     return F.concat(F.initcap(F.lower(F.array_join(parts, ""))), ending)
 
 

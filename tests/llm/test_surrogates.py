@@ -46,3 +46,17 @@ def test_later_mentions_of_a_name_get_its_surrogate(spark):
     assert len({john, smith, weber, "John", "Smith", "Weber-Lang"}) == 6
     assert texts[1] == (f"Mr {john} {smith} came. {smith}'s dog and {john} left; the {smith}s and Smithson stayed. "
                         f"Frau Dr. {weber} rief an, {weber} kam. Dr Who, President.")
+
+
+def test_letters_of_every_script_are_replaced_by_their_own(spark):
+    mails = ["王伟@例子.cn", "محمد@example.org", "Łukasz@example.org", "अमर@example.org", "ႠႡႢ@example.org"]
+    rows = [(i, f"x {m} y") for i, m in enumerate(mails)] + [(9, "Frau Παπαδοπούλου kam.")]
+    found = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    texts = {r["doc_id"]: r["text"] for r in found}
+    for i, mail in enumerate(mails):
+        user = mail.partition("@")[0]
+        new = texts[i].split()[1].partition("@")[0]
+        assert len(new) == len(user) and new != user and texts[i].startswith("x ") and texts[i].endswith(" y")
+    assert re.fullmatch(r"[\u4e00-\u9fff]{2}@[\u4e00-\u9fff]{2}\.cn", texts[0].split()[1])
+    assert re.fullmatch(r"[\u0600-\u06ff]{4}@.*", texts[1].split()[1])
+    assert re.fullmatch(r"Frau [\u0370-\u03ff]+νη kam\.", texts[9]) and texts[9] != rows[-1][1]
