@@ -91,3 +91,21 @@ def write_quarantine(merged: DataFrame, valid_path: str, quarantine_path: str) -
 def drop_incomplete_bars(merged: DataFrame) -> DataFrame:
     """Merged bars with any missing price or volume removed; nothing else checked."""
     return complete_bars(merged).select("ticker", "date", *PRICE_COLUMNS, "volume")
+
+
+def reconcile_files(landed: DataFrame, merged: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per ticker, how the bars of landed vendor files compare with the merged table.
+
+    ``missing`` counts file rows without a merged bar; ``different`` those whose close differs by
+    more than ``tolerance`` of the merged one, or is null on one side only. Merged bars that no
+    file has don't count.
+    """
+    rows = landed.select("ticker", "date", F.col("close").alias("file_close")).join(
+        merged.select("ticker", "date", "close", F.lit(True).alias("found")), ["ticker", "date"], "left")
+    far = (F.col("file_close") != F.col("close")) & (
+        F.abs(F.col("file_close") - F.col("close")) > tolerance * F.abs("close"))
+    different = F.col("found").isNotNull() & F.coalesce(far, F.col("file_close").isNull() != F.col("close").isNull())
+    return rows.withColumn("different", different).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("file_bars"), F.count_if(F.col("found").isNull()).alias("missing"),
+        F.count_if("different").alias("different"), F.min(F.when(F.col("different"), F.col("date"))).alias("first_different"),
+        F.max(F.when(F.col("different"), F.col("date"))).alias("last_different"))

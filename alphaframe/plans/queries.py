@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaframe.operators import approx, indicators as ind, model as mdl, quality, selection, splits
+from alphaframe.operators import approx, indicators as ind, model as mdl, quality, ranking, selection, splits
+from alphaframe.operators.adjusted import adjusted_history as adjusted_history_of
 from alphaframe.operators.metrics import accuracy as accuracy_of
 from alphaframe.operators.metrics import classification_report as report_of
 from alphaframe.operators.metrics import confusion_matrix as confusion_of
@@ -28,7 +29,7 @@ from alphaframe.plans import panel as pn
 from alphaframe.plans import runs, training
 from alphaframe.plans.features import feature_table, labelled_table
 from alphaframe.plans.sizing import has_at_most
-from alphaframe.schema import BAR_COLUMNS, FEATURE_TABLE_COLUMNS, MERGED_BAR_COLUMNS
+from alphaframe.schema import BAR_COLUMNS, FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, MERGED_BAR_COLUMNS
 from alphaframe.session import scratch_path
 from alphaframe.sources import raw_csv
 from alphaframe.sources.bars import daily_bars, daily_closes, merged_bars, read_price_bars
@@ -57,6 +58,17 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bar_quality_report(read_price_bars(spark, data_dir))
 
 
+def reconcile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, which landed vendor files hold outdated closes or bars that the merged table lacks."""
+    landed = raw_csv.land_raw_bar_files(read_table(spark, data_dir, "bar_csv_lines"))
+    return quality.reconcile_files(landed, daily_closes(spark, data_dir))
+
+
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One continuous close series per ticker, without jumps where downloads were adjusted differently."""
+    return adjusted_history_of(read_price_bars(spark, data_dir))
+
+
 def restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose close differs between deliveries, with the winning close."""
     return quality.restated_bars(read_price_bars(spark, data_dir))
@@ -324,6 +336,11 @@ def ticker_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.grouped_target_correlation(pn.panel_from_dir(spark, data_dir), "ticker", "ticker")
 
 
+def factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how well it ranks stocks within each day, and the returns of five groups."""
+    return ranking.factor_report(pn.panel_from_dir(spark, data_dir), FEATURE_COLUMNS)
+
+
 # --- rule-based evaluation -------------------------------------------------------
 
 def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:

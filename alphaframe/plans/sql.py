@@ -387,6 +387,50 @@ SELECT l.ticker, l.date, l.macd,
 FROM line l JOIN sig g USING (ticker, rn)
 """
 
+RECONCILE_RAW_FILES_SQL = f"""
+WITH landed AS ({LAND_RAW_BAR_FILES_SQL}), merged AS ({MERGED_BARS_SQL}),
+compared AS (
+  SELECT l.ticker, l.date, m.ticker IS NULL AS missing,
+         m.ticker IS NOT NULL AND CASE WHEN l.close IS NULL OR m.close IS NULL
+           THEN (l.close IS NULL) <> (m.close IS NULL) ELSE abs(l.close - m.close) > 1e-6 * abs(m.close) END AS different
+  FROM landed l LEFT JOIN merged m ON l.ticker = m.ticker AND l.date = m.date
+)
+SELECT ticker, count(*) AS file_bars, count(*) FILTER (missing) AS missing, count(*) FILTER (different) AS different,
+       min(date) FILTER (different) AS first_different, max(date) FILTER (different) AS last_different
+FROM compared GROUP BY ticker
+"""
+
+ADJUSTED_HISTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT upper(trim(ticker)) AS ticker, ticker AS raw, date, close, load_id, loaded_at
+  FROM price_bars WHERE close > 0 AND isfinite(close)
+),
+latest AS (
+  SELECT ticker, date, close FROM d
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY loaded_at DESC, load_id DESC, raw DESC) = 1
+),
+steps AS (
+  SELECT *, lag(date) OVER w AS before, lag(close) OVER w AS before_close FROM latest
+  WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+links AS (
+  SELECT s.ticker, s.date, b.close / a.close AS growth
+  FROM steps s JOIN d b ON b.ticker = s.ticker AND b.date = s.date
+  JOIN d a ON a.raw = b.raw AND a.load_id = b.load_id AND a.loaded_at = b.loaded_at AND a.date = s.before
+  QUALIFY row_number() OVER (PARTITION BY s.ticker, s.date ORDER BY b.loaded_at DESC, b.load_id DESC, b.raw DESC) = 1
+),
+changes AS (
+  SELECT s.ticker, s.date, s.close, coalesce(l.growth, s.close / s.before_close) AS growth,
+         CASE WHEN s.before IS NOT NULL THEN l.growth IS NOT NULL END AS linked
+  FROM steps s LEFT JOIN links l ON l.ticker = s.ticker AND l.date = s.date
+)
+SELECT ticker, date, close, growth - 1 AS daily_return, linked,
+       last_value(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+         / exp(coalesce(sum(ln(growth)) OVER (PARTITION BY ticker ORDER BY date
+                                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)) AS adjusted_close
+FROM changes
+"""
+
 # Query name -> SQL stating its result.
 QUERY_SQL = {
     "universe_hit_rates": UNIVERSE_HIT_RATES_SQL,
@@ -416,4 +460,6 @@ QUERY_SQL = {
     "universe_date_bounds": UNIVERSE_DATE_BOUNDS_SQL,
     "land_raw_bar_files": LAND_RAW_BAR_FILES_SQL,
     "raw_file_report": RAW_FILE_REPORT_SQL,
+    "reconcile_raw_files": RECONCILE_RAW_FILES_SQL,
+    "adjusted_history": ADJUSTED_HISTORY_SQL,
 }
