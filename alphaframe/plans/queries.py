@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from alphaframe.operators import approx, indicators as ind, model as mdl, quality, ranking, selection, splits
 from alphaframe.operators.adjusted import adjusted_history as adjusted_history_of
+from alphaframe.operators.drift import feature_drift as feature_drift_of
 from alphaframe.operators.metrics import accuracy as accuracy_of
 from alphaframe.operators.metrics import classification_report as report_of
 from alphaframe.operators.metrics import confusion_matrix as confusion_of
@@ -336,6 +337,11 @@ def ticker_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.grouped_target_correlation(pn.panel_from_dir(spark, data_dir), "ticker", "ticker")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and hold-out month, how far its values have moved from those of the training period."""
+    return feature_drift_of(feature_rows(spark, data_dir), FEATURE_COLUMNS, pn.DEFAULT_SPLIT_DATE)
+
+
 def factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how well it ranks stocks within each day, and the returns of five groups."""
     return ranking.factor_report(pn.panel_from_dir(spark, data_dir), FEATURE_COLUMNS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+import random
 import statistics
 
 import pytest
 
 from alphaframe.operators.adjusted import adjusted_history
+from alphaframe.operators.drift import feature_drift
 from alphaframe.operators.ranking import factor_report
 
 
@@ -50,3 +52,21 @@ def test_a_split_between_downloads_leaves_no_jump(spark):
     assert [r["daily_return"] for r in a[1:]] == pytest.approx([0.1] * 3) and a[0]["daily_return"] is None
     assert [r["linked"] for r in a] == [None, True, True, True]
     assert [(r["linked"], r["daily_return"], r["adjusted_close"]) for r in b] == [(None, None, 10.0), (False, 1.0, 20.0)]
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    draw = random.Random(3)
+    dates = [datetime.date(2021, 12, 5), datetime.date(2022, 1, 3), datetime.date(2022, 1, 20), datetime.date(2022, 2, 1)]
+    rows = [(d, round(draw.gauss(d.month / 4, 1), 1), float(d.month == 2)) for d in dates for _ in range(60)]
+    table = spark.createDataFrame(rows, "date date, a double, b double")
+    found = {(r["feature"], r["month"]): r for r in feature_drift(table, ["a", "b"], "2022-01-01").collect()}
+    assert len(found) == 4
+    for (feature, month), r in found.items():
+        column = {"a": 1, "b": 2}[feature]
+        reference = [x[column] for x in rows if x[0].year == 2021]
+        own = [x[column] for x in rows if x[0].replace(day=1) == month]
+        gaps = [abs(sum(v <= x for v in own) / len(own) - sum(v <= x for v in reference) / len(reference)) for x in own + reference]
+        assert r["rows"] == len(own) and r["distance"] == pytest.approx(max(gaps))
+        assert (r["month_mean"], r["reference_mean"]) == pytest.approx((statistics.mean(own), statistics.mean(reference)))
+    alone = feature_drift(table.where("date >= '2022-02-01'"), ["a"], "2022-01-01").collect()
+    assert [(r["rows"], r["distance"], r["reference_mean"]) for r in alone] == [(60, None, None)]
