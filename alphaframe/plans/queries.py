@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from alphaframe.operators import approx, indicators as ind, model as mdl, quality, ranking, selection, splits
 from alphaframe.operators.adjusted import adjusted_history as adjusted_history_of
 from alphaframe.operators.drift import feature_drift as feature_drift_of
+from alphaframe.operators.edge import predictive_edge as edge_of
 from alphaframe.operators.metrics import accuracy as accuracy_of
 from alphaframe.operators.metrics import classification_report as report_of
 from alphaframe.operators.metrics import confusion_matrix as confusion_of
@@ -476,6 +477,11 @@ def tuned_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read_run(spark, _stored_run(spark, data_dir), "evaluation")
 
 
+def predictive_edge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the final model beats always guessing one class on hold-out rows by more than luck."""
+    return edge_of(_training_run(spark, data_dir).predictions)
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stocks are expected to beat the risk-free return next, by the stored final model."""
     model = runs.read_model(spark, _stored_run(spark, data_dir))
