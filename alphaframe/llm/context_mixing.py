@@ -24,20 +24,25 @@ ROW_BITS = 20
 #: Marks the end of a text. UTF-8 never holds this byte.
 END = 0xFF
 #: Bytes of :data:`END` before each text, which its first contexts reach back to.
-MARGIN = max(ORDERS)
+MARGIN = 8
 #: Odds are kept in sixteenths, as signed bytes.
 STEP = 16.0
 
 #: Levels of how well a context is known.
 KNOWN = 3
 #: Bytes worked on at a time.
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _POWER = np.uint64(0xD6E8FEB86659FD93)
-_NIBBLE = np.arange(16)
-#: Of a half-byte's four bits, the places of their odds among the 15 nodes of a binary tree.
-_NODES = np.stack([0 * _NIBBLE, 1 + (_NIBBLE >> 3), 3 + (_NIBBLE >> 2), 7 + (_NIBBLE >> 1)])
+#: A row of odds is two words, one for each first bit of a half-byte. A word holds the odds of the
+#: first and second bit, then two for the third and four for the fourth, by the bits before them.
+#: These are the shifts to the third and fourth bit's odds in the word of each half-byte.
+_THIRD = np.array([16, 24], np.uint64)[np.arange(16) >> 2 & 1]
+_FOURTH = np.array([32, 40, 48, 56], np.uint64)[np.arange(16) >> 1 & 3]
+#: Powers of a factor and of its inverse, one for each byte of a block, which may end with a margin.
+_POWERS = np.cumprod(np.full(BLOCK + MARGIN, _POWER))
+_INVERSE = np.cumprod(np.full(BLOCK + MARGIN, np.uint64(pow(int(_POWER), -1, 1 << 64))))
 #: Bits of each byte, highest first, as 1 and -1.
 _SIGNS = (2.0 * ((np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1) - 1).astype(np.float32)
 
@@ -54,26 +59,25 @@ def context_hash(data: np.ndarray, context: int) -> np.ndarray:
     """A hash of the context that precedes each byte from :data:`MARGIN` on."""
     n = len(data) - MARGIN
     if context < len(ORDERS):
-        packed = np.zeros(n, np.uint64)
-        for back in range(1, ORDERS[context] + 1):
-            packed |= data[MARGIN - back:MARGIN - back + n].astype(np.uint64) << np.uint64(8 * (back - 1))
-        return (packed + np.uint64(ORDERS[context])) * _SPREAD
+        last = np.ndarray(n, "<u8", data, strides=1)  # the eight bytes before each
+        return ((last >> np.uint64(64 - 8 * ORDERS[context])) + np.uint64(ORDERS[context])) * _SPREAD
     # The word so far: a difference of running sums, scaled back to where the word starts.
-    powers = np.cumprod(np.full(n, _POWER))
-    back = np.cumprod(np.full(n, np.uint64(pow(int(_POWER), -1, 1 << 64))))
     own = data[MARGIN:]
-    upto = np.concatenate([[np.uint64(0)], np.cumsum((own.astype(np.uint64) + np.uint64(1)) * powers)[:-1]])
+    upto = np.concatenate([[np.uint64(0)], np.cumsum((own.astype(np.uint64) + np.uint64(1)) * _POWERS[:n])[:-1]])
     outside = (own <= 0x40) | (own == END)
     start = np.maximum.accumulate(np.concatenate([[0], np.where(outside, np.arange(1, n + 1), 0)[:-1]]))
-    return (upto - upto[start]) * back[start] * _SPREAD
+    return (upto - upto[start]) * _INVERSE[start] * _SPREAD
 
 
 def _rows(hashes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of counts for the upper half of each byte, and for the lower half after the upper one."""
-    shift = np.uint64(64 - ROW_BITS)
+    """Rows of counts for the upper half of each byte, and for the lower half after the upper one.
+
+    Both lie among the same 256 rows, so that they are in memory together.
+    """
     mixed = hashes ^ (hashes >> np.uint64(29))
-    upper = (mixed * _SPREAD) >> shift
-    lower = ((mixed + (data >> 4).astype(np.uint64) + np.uint64(1)) * _POWER) >> shift
+    upper = (mixed * _SPREAD) >> np.uint64(64 - ROW_BITS)
+    lower = ((mixed + (data >> 4).astype(np.uint64) + np.uint64(1)) * _POWER) >> np.uint64(56)
+    lower |= upper & np.uint64(-256 % (1 << 64))
     return upper.astype(np.int64), lower.astype(np.int64)
 
 
@@ -110,19 +114,23 @@ def count(texts: list[bytes], counts: np.ndarray, context: int) -> None:
 
 
 def odds(counts: np.ndarray, prior: float = 0.4) -> np.ndarray:
-    """Log-odds of a set bit at each node, from rows of 16 half-byte counts.
+    """Log-odds of a set bit after the bits before it, from rows of 16 half-byte counts: 16 bytes a row.
 
-    The last column tells how well a row is known: not at all, from up to three cases, or from more.
+    The lowest two bits of the first bit's odds tell how well a row is known: not at all, from up
+    to three cases, or from more.
     """
     leaves = counts.reshape(-1, 16).astype(np.float64)
-    found = np.zeros(leaves.shape)
+    found = np.zeros((len(leaves), 2, 8), np.int8)
     for level in range(4):
         halves = leaves.reshape(len(leaves), 2 << level, -1).sum(2)
-        ratio = np.log((halves[:, 1::2] + prior) / (halves[:, ::2] + prior))
-        found[:, (1 << level) - 1:(2 << level) - 1] = ratio
-    found = np.clip(np.rint(found * STEP), -127, 127).astype(np.int8)
-    found[:, 15] = np.searchsorted([1, 4], leaves.sum(1), "right")
-    return found
+        ratio = np.log((halves[:, 1::2] + prior) / (halves[:, ::2] + prior)) * STEP
+        if level:
+            size = 1 << (level - 1)
+            found[:, :, size:2 * size] = np.clip(np.rint(ratio), -127, 127).reshape(len(leaves), 2, size)
+        else:
+            known = np.searchsorted([1, 4], leaves.sum(1), "right")
+            found[:, :, 0] = (np.clip(4 * np.rint(ratio[:, 0] / 4), -124, 124) + known)[:, None]
+    return found.reshape(-1, 16)
 
 
 def empty_counts() -> np.ndarray:
@@ -134,20 +142,25 @@ def bits(texts: list[bytes], table: np.ndarray, stretch: int = 2048, rate: float
          start: float = 0.33) -> np.ndarray:
     """Bits that the model takes for each text and its end mark.
 
-    ``table`` holds the :func:`odds` of every context (context, row * 16 + node).
+    ``table`` holds the :func:`odds` of every context, as one row of bytes each.
     """
     data, starts, sizes = joined(texts)
     own = data[MARGIN:]
     seen, gate = np.zeros((len(own), CONTEXTS, 8), np.int8), np.zeros((len(own), 2), np.int64)
+    words = table.view(np.uint64)
     for where, part in _blocks(data, starts, sizes):
-        halves = [[nodes[half] for nodes in _NODES] for half in (own[where] >> 4, own[where] & 15)]
+        here = own[where]
+        halves = [(half >> 3, np.take(_THIRD, half), np.take(_FOURTH, half)) for half in (here >> 4, here & 15)]
         for k in range(CONTEXTS):
-            for half, row in enumerate(_rows(context_hash(part, k), own[where])):
-                row *= 16
-                for j, node in enumerate(halves[half]):
-                    seen[where, k, 4 * half + j] = np.take(table[k], row + node)
+            for half, row in enumerate(_rows(context_hash(part, k), here)):
+                first, third, fourth = halves[half]
+                word = np.take(words[k], 2 * row + first)
+                into = seen[where, k, 4 * half:4 * half + 4]
+                into.view(np.uint16)[:, 0] = word
+                into[:, 2] = word >> third
+                into[:, 3] = word >> fourth
                 if k == CONTEXTS - 1:  # weights differ by how well the word so far is known
-                    gate[where, half] = np.take(table[k], row + 15)
+                    gate[where, half] = word & np.uint64(3)
 
     parts = -(-sizes // stretch)
     text = np.repeat(np.arange(len(texts)), parts)
@@ -157,30 +170,35 @@ def bits(texts: list[bytes], table: np.ndarray, stretch: int = 2048, rate: float
     text, begin, length = text[order], begin[order], length[order]
     active = len(length) - np.searchsorted(length[::-1], np.arange(length.max(initial=0)), "right")
 
+    # The eight bits of a byte lie side by side, for one context after the other. Odds and weights
+    # are fetched as whole numbers of eight and sixteen bytes: a byte's odds, and a half-byte's weights.
     many = len(length)
-    weights = np.full((KNOWN * many * 2, CONTEXTS, 4), start, np.float32)
-    total, product = np.zeros(many), np.ones((many, 2, 4), np.float32)
-    whole = seen.view(np.int32)  # four bits of one context
-    own_weights = np.arange(many)[:, None] * 2 + np.arange(2)
+    weights = np.full((CONTEXTS, KNOWN * many * 2, 4), start / STEP, np.float32).view(np.complex128)[..., 0]
+    total, product = np.zeros(many), np.ones((many, 8), np.float32)
+    odds_of, own_weights = seen.view(np.int64)[..., 0], np.arange(2 * many).reshape(many, 2)
+    gate *= 2 * many
+    low, high = np.float32(-10), np.float32(10)
     for t, m in enumerate(active.tolist()):
         at = begin[:m] + t
-        x = np.take(whole, at, axis=0).transpose(0, 2, 1)
-        x = np.ascontiguousarray(x).view(np.int8).reshape(m, 2, CONTEXTS, 4).astype(np.float32)
-        x *= np.float32(1 / STEP)
-        sign = _SIGNS[own[at]].reshape(m, 2, 4)
-        chosen = np.take(gate, at, axis=0) * (2 * many) + own_weights[:m]
-        w = np.take(weights, chosen, axis=0)
-        wrong = np.exp(np.clip(-sign * np.einsum("ahkb,ahkb->ahb", w, x), -10, 10))
+        x = np.ascontiguousarray(np.take(odds_of, at, axis=0).T).view(np.int8).astype(np.float32)
+        sign = np.take(_SIGNS, np.take(own, at), axis=0).reshape(-1)
+        chosen = (np.take(gate, at, axis=0) + own_weights[:m]).reshape(-1)
+        fetched = np.take(weights, chosen, axis=1)
+        w = fetched.view(np.float32)
+        wrong = np.add.reduce(w * x)
+        wrong *= -sign
+        np.minimum(np.maximum(wrong, low, out=wrong), high, out=wrong)
+        np.exp(wrong, out=wrong)
         right = 1 + wrong
-        product[:m] *= right
+        product[:m] *= right.reshape(m, 8)
         if t % 8 == 7:
-            total[:m] += np.log2(product[:m]).sum((1, 2))
+            total[:m] += np.log2(product[:m]).sum(1)
             product[:m] = 1
         wrong /= right
-        wrong *= sign
-        wrong *= np.float32(rate)
-        x *= wrong[:, :, None]
+        wrong *= sign * np.float32(rate / STEP ** 2)
+        x *= wrong
         w += x
-        weights[chosen] = w
-    total += np.log2(product).sum((1, 2))
+        for k in range(CONTEXTS):
+            weights[k][chosen] = fetched[k]
+    total += np.log2(product).sum(1)
     return np.bincount(text, total, len(texts))

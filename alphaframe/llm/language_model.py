@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaframe.llm import context_mixing
@@ -47,9 +47,14 @@ class LanguageModel:
     odds: Broadcast
 
 
-def folded_words(text: Column) -> Column:
-    """Words of a text, A to Z in lower case: what lies between ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, UPPER, LOWER), r"[\x20\x09-\x0D]+"), "")
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in ``text``, A to Z in lower case; words lie between ASCII white space.
+
+    Words are counted as written first, so that case is folded once for each different word.
+    """
+    written = texts.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    return written.groupBy("word").count().groupBy(F.translate("word", UPPER, LOWER).alias("word")).agg(
+        F.sum("count").alias("count"))
 
 
 def _folded(texts: list[str]) -> list[bytes]:
@@ -84,7 +89,7 @@ def _part_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Learn from every whole text of ``docs``; null counts as empty. Without texts, all is equally likely."""
     texts, context = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")), docs.sparkSession.sparkContext
-    words = materialise(texts.select(F.explode(folded_words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
+    words = materialise(word_counts(texts), "words")
     size = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).first()
     seen = words.agg(F.count(F.lit(1)).alias("distinct"), F.sum("count").alias("tokens")).first()
     tokens = (seen["tokens"] or 0) + size["texts"]
