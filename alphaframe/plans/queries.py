@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from alphaframe.operators import approx, indicators as ind, model as mdl, quality, ranking, selection, splits
 from alphaframe.operators.adjusted import adjusted_history as adjusted_history_of
+from alphaframe.operators.backtest import rolling_backtest as backtest_of
 from alphaframe.operators.drift import feature_drift as feature_drift_of
 from alphaframe.operators.edge import predictive_edge as edge_of
+from alphaframe.operators.explain import explain
 from alphaframe.operators.metrics import accuracy as accuracy_of
 from alphaframe.operators.metrics import classification_report as report_of
 from alphaframe.operators.metrics import confusion_matrix as confusion_of
@@ -482,6 +484,14 @@ def predictive_edge(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_of(_training_run(spark, data_dir).predictions)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hold-out prediction of the final model, how far each feature moved its log-odds."""
+    panel = _model_panel(spark, data_dir)
+    result = training.run_training(spark, panel)
+    rows = mdl.assemble(panel.where(pn.sample_column() == "test"), result.final_features, ["ticker", "date"])
+    return explain(result.final_model, result.final_features, rows)
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stocks are expected to beat the risk-free return next, by the stored final model."""
     model = runs.read_model(spark, _stored_run(spark, data_dir))
@@ -501,3 +511,9 @@ def universe_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar year: retrain on all earlier years, accuracy on the year."""
     return training.walk_forward(_model_panel(spark, data_dir))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the yearly retrained model's picks earn when held 21 rows at a time, against the market and cash."""
+    return backtest_of(training.walk_forward_predictions(
+        _model_panel(spark, data_dir), keep=["forward_return", "rfr_21d"]))

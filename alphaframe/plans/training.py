@@ -16,8 +16,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, fields
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,39 +143,45 @@ def run_training(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEF
         extras={"n_train": inputs.n_train})
 
 
-def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING,
-                 seed: int = mdl.SEED, parallelism: int = 4) -> DataFrame:
-    """Yearly walk-forward check: for each year Y whose earlier rows hold both
-    classes, train on rows before 1 January of Y and predict Y."""
-    spark = panel.sparkSession
+def walk_forward_predictions(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING, seed: int = mdl.SEED,
+                             parallelism: int = 4, keep: Sequence[str] = ()) -> DataFrame:
+    """Every year's panel rows, predicted by a model that was trained on the years before it.
+
+    Years whose earlier rows lack a class are left out. ``keep`` names further panel columns to return.
+    """
     _, _, selected = selection.selection_for_panel(panel)
     names = selection.selected_names(selected)
     years = panel.groupBy(F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("target_class") == 1).alias("positives"))
-    year_rows = years.orderBy("year").collect()
-    first_year = year_rows[0]["year"] if year_rows else None
-    cumulative = []
-    neg = pos = 0
-    for r in year_rows:
-        cumulative.append((r["year"], r["rows"], r["positives"], neg, pos))
-        neg += r["rows"] - r["positives"]
-        pos += r["positives"]
-    eligible = [c for c in cumulative if c[3] > 0 and c[4] > 0 and c[0] != first_year]
-    rows = mdl.assemble(panel, names, ["ticker", "date", "target_class"]).withColumn("year", F.year("date"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(c):
-        year, n, positives, n_neg, n_pos = c
-        train = mdl.with_class_weight(rows.where(F.col("year") < year), n_neg / n_pos)
-        model = mdl.fit(train, setting, seed)
-        scored = mdl.score(model, rows.where(F.col("year") == year))
-        correct = scored.where(F.col("prediction") == F.col("target_class")).count()
-        return (int(year), int(n), int(positives), int(correct), correct / n)
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("target_class") == 1).alias("positives")).orderBy("year").collect()
+    weights, negatives, positives = {}, 0, 0
+    for r in years:
+        if negatives and positives:
+            weights[r["year"]] = negatives / positives
+        negatives, positives = negatives + r["rows"] - r["positives"], positives + r["positives"]
+    # Kept columns may be features too, so they get names of their own while both are present.
+    kept = {f"kept_{c}": c for c in keep}
+    rows = pn.materialize(mdl.assemble(panel.withColumns({k: F.col(c) for k, c in kept.items()}), names,
+                                       ["ticker", "date", "target_class", *kept])).withColumn("year", F.year("date"))
+
+    def predicted(year: int) -> DataFrame:
+        train = mdl.with_class_weight(rows.where(F.col("year") < year), weights[year])
+        return mdl.score(mdl.fit(train, setting, seed), rows.where(F.col("year") == year))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, eligible))
-    return spark.createDataFrame(results, "year int, rows bigint, positives bigint, correct bigint, "
-                                          "accuracy double")
+        found = list(pool.map(predicted, weights))
+    none = rows.where("false").withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)})
+    return reduce(DataFrame.unionByName, found or [none]).select(
+        "ticker", "date", "year", "target_class", "probability", "prediction", *[F.col(k).alias(c) for k, c in kept.items()])
+
+
+def walk_forward(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING,
+                 seed: int = mdl.SEED, parallelism: int = 4) -> DataFrame:
+    """Yearly walk-forward check: for each year Y whose earlier rows hold both
+    classes, train on rows before 1 January of Y and predict Y."""
+    correct = F.count_if(F.col("prediction") == F.col("target_class"))
+    return walk_forward_predictions(panel, setting, seed, parallelism).groupBy("year").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("target_class") == 1).alias("positives"),
+        correct.alias("correct"), (correct / F.count(F.lit(1))).alias("accuracy"))
 
 
 # Share of a study's window that trains when the study sets no split date.
