@@ -492,6 +492,15 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(result.final_model, result.final_features, rows)
 
 
+def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the final model's hold-out accuracy comes from having seen the hold-out period."""
+    days = 21
+    ends = F.lead("date", days).over(ind.series_window("ticker", "date"))
+    labelled = ind.add_forward_return(feature_rows(spark, data_dir).withColumn("label_end", ends), days)
+    panel = pn.modelling_panel(pn.materialize(labelled), pn.rates_from_dir(spark, data_dir))
+    return training.leakage_report(spark, pn.materialize(panel))
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stocks are expected to beat the risk-free return next, by the stored final model."""
     model = runs.read_model(spark, _stored_run(spark, data_dir))

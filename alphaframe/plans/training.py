@@ -41,6 +41,7 @@ class ModelInputs:
     test: DataFrame
     positive_weight: float
     n_train: int
+    folds: list[int]
 
 
 @dataclass
@@ -67,9 +68,16 @@ class TrainingResult:
 
 
 def prepare(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_splits: int = 5,
-            select_on: str = "all") -> ModelInputs:
-    """Select features, weigh classes and assemble fold-tagged training rows."""
+            select_on: str = "all", peeking: bool = True) -> ModelInputs:
+    """Select features, weigh classes and assemble fold-tagged training rows.
+
+    Without ``peeking``, nothing is learned from the days on which it is judged: features are selected
+    on training rows, and rows whose label ends (``label_end``) in the hold-out period, or in a
+    fold's validation period, don't train for it. Folds that are left without a class don't count.
+    """
     sample = F.col("date") < F.lit(split_date).cast("date")
+    if not peeking:
+        select_on, panel = "train", panel.where(~sample | (F.col("label_end") < F.lit(split_date).cast("date")))
     basis = panel.where(sample) if select_on == "train" else panel
     _, _, selected = selection.selection_for_panel(basis)
     names = selection.selected_names(selected)
@@ -78,18 +86,33 @@ def prepare(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_splits:
     if train_rows.limit(n_splits + 1).count() <= n_splits:
         raise ValueError(f"time-series folds need at least {n_splits + 1} training rows")
     folded = splits.time_series_folds(train_rows, n_splits)
-    keep = ["ticker", "date", "target_class", "weight", "position", "fold"]
+    keep, folds = ["ticker", "date", "target_class", "weight", "position", "fold"], list(range(1, n_splits + 1))
+    if not peeking:
+        folded, folds = _without_overlap(folded, folds)
+        keep.append("learn_after")
     train = mdl.assemble(mdl.with_class_weight(folded, weight), names, keep)
     train = pn.materialize(train)
     test = mdl.assemble(mdl.with_class_weight(panel.where(~sample), weight), names,
                         ["ticker", "date", "target_class", "weight"])
-    return ModelInputs(panel, selected, names, train, test, weight, train.count())
+    return ModelInputs(panel, selected, names, train, test, weight, train.count(), folds)
+
+
+def _without_overlap(folded: DataFrame, folds: list[int]) -> tuple[DataFrame, list[int]]:
+    """Add ``learn_after``, the last fold that a row's label reaches into; the folds that still have both classes."""
+    first = folded.where("fold > 0").groupBy("fold").agg(F.min("date").alias("date")).collect()
+    reached = [F.when(F.col("label_end") >= F.lit(r["date"]), F.lit(r["fold"])) for r in first]
+    rows = folded.withColumn("learn_after", F.greatest("fold", *reached))
+    since = {r["target_class"]: r["since"] for r in rows.groupBy("target_class").agg(F.min("learn_after").alias("since")).collect()}
+    left = [f for f in folds if f > max(since.values())]
+    if not left:
+        raise ValueError("no fold has training rows of both classes")
+    return rows, left
 
 
 def tuned_search(spark: SparkSession, inputs: ModelInputs, n_iter: int = mdl.SEARCH_DRAWS, n_splits: int = 5,
                  seed: int = mdl.SEED) -> SearchResult:
     """Seeded random search on expanding folds."""
-    scores = mdl.search_scores(inputs.train, mdl.draw_settings(n_iter, seed), n_splits, seed)
+    scores = mdl.search_scores(inputs.train, mdl.draw_settings(n_iter, seed), n_splits, seed, folds=inputs.folds)
     summary = mdl.summarize_search(spark, scores)
     best = summary.where("best").first()
     return SearchResult(scores, summary, mdl.TreeSetting(*(best[f.name] for f in fields(mdl.TreeSetting))))
@@ -126,9 +149,9 @@ def fit_default(panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE,
 
 
 def run_training(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE, n_iter: int = mdl.SEARCH_DRAWS,
-                 n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED) -> TrainingResult:
+                 n_splits: int = 5, top_k: int = 10, seed: int = mdl.SEED, peeking: bool = True) -> TrainingResult:
     """Selection, search, importance, top-k refit, hold-out predictions and metrics."""
-    inputs = prepare(panel, split_date, n_splits)
+    inputs = prepare(panel, split_date, n_splits, peeking=peeking)
     search = tuned_search(spark, inputs, n_iter, n_splits, seed)
     best_model = mdl.fit(inputs.train, search.best, seed)
     importance = mdl.feature_importance(spark, best_model, inputs.features)
@@ -143,6 +166,32 @@ def run_training(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEF
         extras={"n_train": inputs.n_train})
 
 
+def leakage_report(spark: SparkSession, panel: DataFrame, split_date: str = pn.DEFAULT_SPLIT_DATE,
+                   n_iter: int = mdl.SEARCH_DRAWS) -> DataFrame:
+    """The training run as it is, beside one that learns nothing from the days it is judged on (see ``prepare``).
+
+    ``panel`` has ``label_end``, the date on which each forward return ends. Where the second run
+    selects no feature, its lists are empty and its accuracies null.
+    """
+    split = F.lit(split_date).cast("date")
+    n = panel.agg(F.count_if(F.col("date") < split).alias("as_is"), F.count_if(F.col("date") >= split).alias("test"),
+                  F.count_if((F.col("date") < split) & (F.col("label_end") < split)).alias("no_peeking")).first()
+    rows = []
+    for run in ("as_is", "no_peeking"):
+        try:
+            result = run_training(spark, panel, split_date, n_iter, peeking=run == "as_is")
+        except selection.NoFeatures:
+            if run == "as_is":
+                raise
+            rows.append((run, n[run], n["test"], [], [], None, None))
+            continue
+        tested = result.accuracy.first()
+        rows.append((run, n[run], n["test"], selection.selected_names(result.selected), result.final_features,
+                     result.search.summary.where("best").first()["mean_accuracy"], tested["accuracy"] if tested else None))
+    return spark.createDataFrame(rows, "run string, train_rows bigint, test_rows bigint, selected_features array<string>, "
+                                       "top_features array<string>, fold_accuracy double, test_accuracy double")
+
+
 def walk_forward_predictions(panel: DataFrame, setting: mdl.TreeSetting = mdl.DEFAULT_SETTING, seed: int = mdl.SEED,
                              parallelism: int = 4, keep: Sequence[str] = ()) -> DataFrame:
     """Every year's panel rows, predicted by a model that was trained on the years before it.

@@ -74,3 +74,20 @@ def test_evaluation_counts_each_class_and_all_rows(spark):
     assert evaluation(scored.where("prediction > 1")).collect() == []
     only = evaluation(spark.createDataFrame([(1, 0)], "target_class int, prediction int")).where("label = '0'").first()
     assert (only["support"], only["predicted_0"], only["predicted_1"]) == (0, 0, 0)
+
+
+def test_without_peeking_no_label_reaches_into_what_it_is_judged_on(spark, panel):
+    split = datetime.date(2022, 1, 1)
+    rows = panel.withColumn("label_end", F.date_add("date", 30)).checkpoint()
+    inputs = training.prepare(rows, peeking=False)
+    train = inputs.train.select("date", "fold", "learn_after").collect()
+    assert max(r["date"] for r in train) + datetime.timedelta(30) < split
+    for fold in range(1, 6):
+        first = min(r["date"] for r in train if r["fold"] == fold)
+        for r in train:
+            assert (r["learn_after"] < fold) == (r["fold"] < fold and r["date"] + datetime.timedelta(30) < first)
+
+    found = {r["run"]: r for r in training.leakage_report(spark, rows, n_iter=1).collect()}
+    assert found["as_is"]["train_rows"] == rows.where(F.col("date") < split).count()
+    assert found["no_peeking"]["train_rows"] == len(train) and found["as_is"]["test_rows"] == found["no_peeking"]["test_rows"]
+    assert all(r["test_accuracy"] > 0.7 and 0 < len(r["top_features"]) <= 10 for r in found.values())
