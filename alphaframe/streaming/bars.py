@@ -40,11 +40,13 @@ def merged_store_schema() -> T.StructType:
 
 
 def read_price_bar_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                          glob: str | None = None) -> DataFrame:
+                          glob: str | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Landed price-bar Parquet files as a stream, with the landing schema."""
     reader = spark.readStream.schema(PRICE_BARS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)

@@ -23,11 +23,12 @@ from alphaframe.streaming.bars import (
     run_bar_stream,
 )
 
-PRICE_BARS_FILE = "price_bars.parquet"
+#: A pattern that only ``price_bars.parquet`` matches. Given as one, it may be a file or a folder of files.
+PRICE_BARS = "price_bars.parque[t]"
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_price_bar_stream(spark, data_dir, max_files_per_trigger=1, glob=PRICE_BARS_FILE)
+    return read_price_bar_stream(spark, f"{data_dir.rstrip('/')}/{PRICE_BARS}", max_bytes_per_trigger=1 << 30)
 
 
 def _maintain(spark: SparkSession, data_dir: str, features: bool = False,
