@@ -159,3 +159,11 @@ def test_labelled_files_in_ticker_folders_are_stacked(spark, tmp_path):
     stage.write_labelled_csv_by_ticker(labelled, path)
     found = stage.stack_labelled_csv(spark, path).select("ticker", "date", "close").collect()
     assert sorted((r["ticker"], str(r["date"]), r["close"]) for r in found) == sorted(rows)
+
+
+def test_stacking_finds_the_columns_once_per_file(spark, tmp_path):
+    (tmp_path / "AAA_labelled.csv").write_text("close,date\n1.5,2024-01-02\n")
+    stacked = stage.stack_labelled_csv(spark, str(tmp_path))
+    assert [(r["ticker"], str(r["date"]), r["close"], r["high"]) for r in stacked.collect()] == [("AAA", "2024-01-02", 1.5, None)]
+    for_each_line = stacked._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "array_position" not in for_each_line
