@@ -8,9 +8,11 @@ import statistics
 
 import pytest
 
+from alphaframe.operators import adjusted
 from alphaframe.operators.adjusted import adjusted_history
 from alphaframe.operators.drift import feature_drift
 from alphaframe.operators.ranking import factor_report
+from alphaframe.plans import sizing
 
 
 def day(n):
@@ -54,6 +56,16 @@ def test_a_split_between_downloads_leaves_no_jump(spark):
     assert [(r["linked"], r["daily_return"], r["adjusted_close"]) for r in b] == [(None, None, 10.0), (False, 1.0, 20.0)]
 
 
+def test_history_is_sorted_in_more_parts_when_there_are_more_bars(spark, monkeypatch):
+    landed = datetime.datetime(2024, 2, 1)
+    bars = spark.createDataFrame([(f"T{t}", day(d), 10.0 + t + d, t, landed) for t in range(20) for d in range(1, 6)] * 2,
+                                 "ticker string, date date, close double, load_id long, loaded_at timestamp")
+    monkeypatch.setattr(adjusted, "partitions_for", lambda df: sizing.partitions_for(df, rows=20))
+    found = adjusted_history(bars)
+    assert found.rdd.getNumPartitions() == 10
+    assert found.count() == found.where("abs(adjusted_close - close) < 1e-9").count() == 100
+
+
 def test_drift_is_the_largest_gap_between_distributions(spark):
     draw = random.Random(3)
     dates = [datetime.date(2021, 12, 5), datetime.date(2022, 1, 3), datetime.date(2022, 1, 20), datetime.date(2022, 2, 1)]
