@@ -32,15 +32,18 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def replace_tickers(rows: DataFrame, path: str, tickers: DataFrame | None = None) -> None:
+def replace_tickers(rows: DataFrame, path: str, tickers: DataFrame | None = None, gathered: bool = False) -> None:
     """Make ``rows`` the only rows of their tickers, and leave all other tickers as they are.
 
-    ``tickers`` names the tickers to replace where some of them have no rows any more.
+    ``tickers`` names the tickers to replace where some of them have no rows any more. ``gathered``
+    says that each ticker's rows lie in one partition already, as they do after a grouped pass by
+    ticker; they are then written from there, without another shuffle.
     """
     spark, folder = rows.sparkSession, uuid.uuid4().hex
     version = (read_log(spark, path).agg(F.max("version")).first()[0] or 0) + 1
     # The folder gets its name from a column, so that readers see it and can skip old folders.
-    (rows.withColumn("folder", F.lit(folder)).repartition("ticker").sortWithinPartitions("ticker", "date")
+    placed = rows if gathered else rows.repartition("ticker")
+    (placed.withColumn("folder", F.lit(folder)).sortWithinPartitions("ticker", "date")
      .write.mode("append").partitionBy("folder", "ticker").parquet(f"{path}/rows"))
     replaced = tickers if tickers is not None else spark.read.schema("folder string, ticker string").parquet(
         f"{path}/rows").where(F.col("folder") == folder)

@@ -49,3 +49,12 @@ def test_a_write_that_stops_leaves_the_old_rows(spark, tmp_path):
     assert stored(spark, path) == [("A", 1.0), ("B", 2.0)]
     versioned.replace_tickers(rows(spark, ("A", 7.0), ("B", 8.0)), path)
     assert stored(spark, path) == [("A", 7.0), ("B", 8.0)]
+
+
+def test_gathered_tickers_are_written_where_they_lie(spark, tmp_path):
+    path = str(tmp_path / "table")
+    placed = rows(spark, *((f"T{i}", float(i)) for i in range(12))).repartition(3, "ticker")
+    placed = placed.withColumn("close", F.spark_partition_id().cast("double"))
+    versioned.replace_tickers(placed, path, gathered=True)
+    files = spark.read.parquet(f"{path}/rows").select("close", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).cast("double"))
+    assert files.count() == 12 and all(partition == task for partition, task in files.collect())
