@@ -77,9 +77,9 @@ class BarTableMaintainer:
         replace_tickers(combined, self.merged_path, tickers)
         bars = combined.select("ticker", "date", *BAR_COLUMNS)
         if self.features_path:
-            replace_tickers(feature_table(bars), self.features_path, tickers)
+            replace_tickers(feature_table(bars), self.features_path, tickers, gathered=True)
         if self.labels_path:
-            replace_tickers(labelled_table(bars), self.labels_path, tickers)
+            replace_tickers(labelled_table(bars), self.labels_path, tickers, gathered=True)
 
 
 def run_bar_stream(spark: SparkSession, source: DataFrame, checkpoint_path: str,
