@@ -2,57 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaframe.session import shared_dir
+from alphaframe.plans.panel import materialize
+
+#: Stands for the month of all reference rows.
+REFERENCE = -(1 << 31)
+#: Rows whose values are sorted at once, and about how many values of a feature one range holds.
+SORTED_ROWS, RANGE_ROWS = 200_000, 500_000
+#: Rows that the borders of ranges are taken from. Results don't depend on where these lie.
+BORDER_ROWS = 50_000
 
 
 def feature_drift(rows: DataFrame, features: Sequence[str], split_date: str) -> DataFrame:
     """Per feature and month from ``split_date`` on: the largest gap between the distributions of
     the month's values and of all earlier rows (0 to 1), and both means.
 
-    Values are compared after rounding to 9 decimals. Distinct values are counted first, then
-    sorted over all tasks by range; shares are running counts within a range plus the sums of the
-    ranges before it, so no task holds a whole feature. Without earlier rows, ``distance`` and
-    ``reference_mean`` are null.
+    Values are compared after rounding to 9 decimals. Each feature's values are cut into ranges, more
+    of them the more rows there are. Equal values are counted before they move, so neither many rows
+    nor frequent values make a range large. A range gives the largest and smallest change of the gap
+    within it, and the counts of the ranges before it give where the gap starts. Without earlier
+    rows, ``distance`` and ``reference_mean`` are null.
     """
-    month = F.when(F.col("date") >= F.lit(split_date).cast("date"), F.trunc("date", "month"))
-    long = rows.select(month.alias("month"), *[F.col(f).cast("double").alias(f) for f in features]).unpivot(
-        "month", list(features), "feature", "value")
-    counted = long.groupBy("feature", F.round("value", 9).alias("x"), "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
-    shared_dir(rows.sparkSession)
-    # Written once, as the ranges of a second sort could differ.
-    ranged = counted.repartitionByRange("feature", "x").withColumn("part", F.spark_partition_id()).checkpoint()
-
-    # One row for each range, feature and month: what lies in the ranges before it, and in all.
-    sums = ranged.groupBy("feature", "month", "part").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    series = Window.partitionBy("feature", "month")
-    sums = sums.select("feature", "month", "part", (F.sum("n").over(series.orderBy("part")) - F.col("n")).alias("before"),
-                       F.sum("n").over(series).alias("rows"), (F.sum("total").over(series) / F.sum("n").over(series)).alias("mean"))
-    reference = sums.where("month is null")
-    whole = reference.groupBy("feature").agg(F.first("rows").alias("reference_rows"), F.first("mean").alias("reference_mean"))
-    parts = ranged.select("feature", "part").distinct().join(
-        ranged.where("month is null").groupBy("feature", "part").agg(F.sum("n").alias("n")), ["feature", "part"], "left")
-    earlier = parts.select("feature", "part", (F.sum(F.coalesce("n", F.lit(0))).over(
-        Window.partitionBy("feature").orderBy("part")) - F.coalesce("n", F.lit(0))).alias("reference_before"))
-
-    own = F.when(F.col("month").isNull(), F.col("n")).otherwise(0)
-    upto = ranged.withColumn("reference_upto", F.sum(own).over(Window.partitionBy("part", "feature").orderBy("x"))).withColumn(
-        "reference_at", F.sum(own).over(Window.partitionBy("part", "feature", "x"))).where("month is not null").withColumn(
-        "upto", F.sum("n").over(Window.partitionBy("part", "feature", "month").orderBy("x")))
-    joined = upto.join(sums, ["feature", "month", "part"]).join(earlier, ["feature", "part"]).join(whole, "feature", "left")
-
-    def gap(month_count: F.Column, reference_count: F.Column) -> F.Column:
-        return F.abs((F.col("before") + month_count) / F.col("rows")
-                     - (F.col("reference_before") + reference_count) / F.col("reference_rows"))
-
-    # Between two values of a month only the reference grows, so the largest gap is at or just below one.
-    widest = F.greatest(gap(F.col("upto"), F.col("reference_upto")),
-                        gap(F.col("upto") - F.col("n"), F.col("reference_upto") - F.col("reference_at")))
-    return joined.groupBy("feature", "month").agg(
-        F.first("rows").alias("rows"), F.max(widest).alias("distance"), F.first("mean").alias("month_mean"),
-        F.first("reference_mean").alias("reference_mean"))
+    spark, names = rows.sparkSession, list(features)
+    month = F.when(F.col("date") >= F.lit(split_date).cast("date"), F.unix_date(F.trunc("date", "month").cast("date")))
+    values = materialize(rows.select(F.coalesce(month, F.lit(REFERENCE)).alias("month"), *[F.col(f).cast("double") for f in names]))
+    found = {r["month"]: r for r in values.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.avg(f).alias(f) for f in names]).collect()}
+    reference, sizes = found.pop(REFERENCE, None), {m: r["rows"] for m, r in found.items()}
+    earlier, total = reference["rows"] if reference else 0, sum(sizes.values())
+    some = values.select(*names).sample(min(1.0, BORDER_ROWS / max(earlier + total, 1)), seed=1).toPandas()
+    shares = np.linspace(0, 1, (earlier + total) // RANGE_ROWS + 2)[1:-1]
+    borders = [np.unique(some[f].dropna().quantile(shares)) for f in names]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n >= SORTED_ROWS:
+                yield from ranges(held)
+                held, n = [], 0
+        if n:
+            yield from ranges(held)
+
+    def ranges(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        months = table["month"].to_numpy()
+        for k, own in enumerate(borders):
+            x = table[k + 1].to_numpy()
+            order = np.lexsort((months, x))
+            x, m = x[order], months[order]
+            first = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (m[1:] != m[:-1])]))
+            x, m, n = x[first], m[first], np.diff(np.append(first, len(x)))
+            ends = [0, *np.searchsorted(x, own, "right").tolist(), len(x)]
+            parts = [(p, a, b) for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k] * len(parts), pa.int32()), pa.array([p for p, _, _ in parts], pa.int32()),
+                 *[pa.array([v[a:b].tobytes() for _, a, b in parts], pa.binary()) for v in (x, m.astype(np.int32), n.astype(np.int32))]],
+                names=["feature", "part", "x", "months", "n"])
+
+    def gaps(group: pa.Table) -> pa.Table:
+        x, m, n = (np.concatenate([np.frombuffer(v.as_py(), t) for v in group[c]])
+                   for c, t in (("x", np.float64), ("months", np.int32), ("n", np.int32)))
+        order = np.argsort(x, kind="stable")
+        x, m, n = x[order], m[order], n[order]
+
+        def upto(of: int) -> tuple[np.ndarray, np.ndarray]:
+            return x[m == of], np.concatenate([[0], np.cumsum(n[m == of], dtype=np.int64)])
+
+        (before, before_n), out = upto(REFERENCE), []
+        for of, size in sizes.items():
+            own, own_n = upto(of)
+            # Between two values of a month only the reference grows, so the gap is widest at or just below one.
+            gap = np.concatenate([[0.0], *[own_n[np.searchsorted(own, own, side)] / size
+                                           - before_n[np.searchsorted(before, own, side)] / max(earlier, 1) for side in ("left", "right")]])
+            out.append((group["feature"][0].as_py(), group["part"][0].as_py(), of, int(own_n[-1]), int(before_n[-1]), gap.max(), gap.min()))
+        return pa.table(dict(zip(("feature", "part", "month", "n", "earlier", "highest", "lowest"), map(pa.array, zip(*out)))))
+
+    means = spark.createDataFrame([(k, m, r["rows"], r[f], reference[f] if reference else None) for k, f in enumerate(names) for m, r in found.items()],
+                                  "k int, month int, rows long, month_mean double, reference_mean double")
+    if not found:
+        gaps_found = spark.createDataFrame([], "feature int, month int, distance double")
+    else:
+        rounded = values.select("month", *[F.round(f, 9).alias(f) for f in names])
+        series = Window.partitionBy("feature", "month").orderBy("part")
+        start = ((F.sum("n").over(series) - F.col("n")) / F.col("size")
+                 - (F.sum("earlier").over(series) - F.col("earlier")) / F.lit(max(earlier, 1)))
+        size = F.create_map(*[F.lit(v) for pair in sizes.items() for v in pair])[F.col("month")]
+        gaps_found = rounded.mapInArrow(cut, "feature int, part int, x binary, months binary, n binary").groupBy("feature", "part").applyInArrow(
+            gaps, "feature long, part long, month long, n long, earlier long, highest double, lowest double").withColumn(
+            "month", F.col("month").cast("int")).withColumn("size", size).withColumn("start", start).groupBy("feature", "month").agg(
+            F.max(F.greatest(F.abs(F.col("start") + F.col("highest")), F.abs(F.col("start") + F.col("lowest")))).alias("distance"))
+    return means.join(gaps_found.withColumnRenamed("feature", "k"), ["k", "month"]).select(
+        F.array(*map(F.lit, names))[F.col("k").cast("int")].alias("feature"), F.date_from_unix_date("month").alias("month"), "rows",
+        F.when(F.lit(earlier > 0), F.col("distance")).alias("distance"), "month_mean", "reference_mean")
