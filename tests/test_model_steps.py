@@ -56,6 +56,19 @@ def test_folds_match_expanding_split(spark, n):
     assert got == want
 
 
+@pytest.mark.parametrize("tickers, days", [(7, 1), (1, 20), (13, 9), (3, 2)])
+def test_folds_without_positions_are_the_same(spark, tickers, days):
+    rows = spark.createDataFrame([(f"T{t}", dt.date(2020, 1, 1 + d)) for t in range(tickers) for d in range(days)
+                                  if (t + d) % 5], "ticker string, date date")
+    if rows.count() < 6:
+        with pytest.raises(ValueError, match="at least 6"):
+            splits.with_folds(rows)
+        return
+    found, plan = splits.with_folds(rows), splits.time_series_folds(rows).select("ticker", "date", "fold")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plan.collect()))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()  # no row moves
+
+
 def test_folds_need_enough_rows(spark):
     rows = [("A", d, 1) for d in _days(5)]
     df = spark.createDataFrame(rows, "ticker string, date date, target_class int")

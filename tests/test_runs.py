@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from alphaframe.operators import model as mdl
 from alphaframe.operators.boosting import fit_trees
 from alphaframe.operators.metrics import evaluation
+from alphaframe.plans import panel as pn
 from alphaframe.plans import runs, training
 from alphaframe.schema import CANDIDATE_COLUMNS
 
@@ -76,6 +79,18 @@ def test_evaluation_counts_each_class_and_all_rows(spark):
     assert (only["support"], only["predicted_0"], only["predicted_1"]) == (0, 0, 0)
 
 
+def test_numbers_of_a_written_panel_have_no_dictionary(spark, panel):
+    written = pq.ParquetFile(pn.materialize(panel.coalesce(1)).inputFiles()[0].removeprefix("file:")).metadata.row_group(0)
+    columns = {c.path_in_schema: c.has_dictionary_page for c in map(written.column, range(written.num_columns))}
+    assert columns.pop("ticker") and not any(columns[c] for c in CANDIDATE_COLUMNS)
+
+
+def test_a_run_fetches_the_rows_it_learns_from_once(spark, panel, monkeypatch):
+    fetched, fit_rows = [], mdl.fit_rows
+    monkeypatch.setattr(mdl, "fit_rows", lambda *rows, **named: fetched.append(1) or fit_rows(*rows, **named))
+    assert training.run_training(spark, panel, n_iter=1).final_features and len(fetched) == 1
+
+
 def test_without_peeking_no_label_reaches_into_what_it_is_judged_on(spark, panel):
     split = datetime.date(2022, 1, 1)
     rows = panel.withColumn("label_end", F.date_add("date", 30)).checkpoint()
